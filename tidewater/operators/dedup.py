@@ -35,13 +35,23 @@ def first_per_key_window(df: DataFrame, keys: list[str], order: list[Column]) ->
 
 def flag_repeats(df: DataFrame, partition: list[str], order: list[str], name: str,
                  eligible: Column | None = None) -> DataFrame:
-    """``name`` is true on every row of a partition but the first in ascending ``order``;
-    rows not ``eligible`` are never flagged."""
-    w = Window.partitionBy(*_cols(partition)).orderBy(*[F.col(o).asc_nulls_first() for o in order])
-    flag = F.row_number().over(w) > 1
-    if eligible is not None:
-        flag = F.when(eligible, flag).otherwise(F.lit(False))
-    return df.withColumn(name, flag)
+    """``name`` is true on every row of a partition but the first in ascending ``order``
+    (NULLs first); rows not ``eligible`` are never flagged.
+
+    The first row per partition comes from a partial aggregate (one row per key and
+    task before the shuffle) joined back on the key, so a hot key never lands whole in
+    one task; adaptive execution splits the skewed side of the join.
+    """
+    eligible = F.lit(True) if eligible is None else eligible
+    # Exact copies tie on ``order``; the scan position decides which copy comes first.
+    tagged = df.withColumns({"__elig": F.coalesce(eligible, F.lit(False)),
+                             "__uid": F.monotonically_increasing_id()})
+    pos = F.struct(*[F.col(o).alias(f"p{i}") for i, o in enumerate(order)], F.col("__uid").alias("uid"))
+    firsts = (tagged.filter("__elig").groupBy(*partition).agg(F.min(pos).alias("__first")))
+    cond = [tagged[p].eqNullSafe(firsts[p]) for p in partition]
+    j = tagged.join(firsts, on=cond, how="left").select(tagged["*"], firsts["__first"])
+    flag = F.when(F.col("__elig"), ~pos.eqNullSafe(F.col("__first"))).otherwise(F.lit(False))
+    return j.withColumn(name, flag).drop("__elig", "__first", "__uid")
 
 
 def require_keys(df: DataFrame, keys: list[str]) -> DataFrame:
