@@ -158,3 +158,29 @@ def build_gold_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_conformance_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return conformance_rejects(silver.build_silver_policies(spark, data_dir))
+
+
+def write_full_build(spark: SparkSession, silver_policies: DataFrame, silver_claims: DataFrame, out_root: str,
+                     executed_by: str, executed_role: str, now: str | None = None) -> str:
+    """Write the five gold tables under ``out_root`` and append one audit entry per
+    table to ``out_root/audit_log``. Returns the audit path."""
+    from tidewater.operators.audit import write_audited
+
+    now = now or session.run_timestamp()
+    audit_path = f"{out_root}/audit_log"
+    built = [(e, build_entity(e, silver_policies, now)) for e in POLICY_ENTITIES]
+    built.append((CLAIMS, build_entity(CLAIMS, silver_claims, now)))
+    for step, (entity, df) in enumerate(built, start=1):
+        write_audited(df, f"{out_root}/{entity.name}", entity.name, "FULL_BUILD", audit_path,
+                      executed_by, executed_role, step)
+    return audit_path
+
+
+def audit_log_entries(spark: SparkSession, data_dir: str, executed_by: str = "etl_user",
+                      executed_role: str = "ADMIN_ROLE") -> DataFrame:
+    """Run a full gold build into a fresh folder of the shared root and return its
+    audit trail (one entry per table written)."""
+    out_root = session.new_run_dir(spark, "gold-build")
+    audit_path = write_full_build(spark, silver.build_silver_policies(spark, data_dir),
+                                  silver.build_silver_claims(spark, data_dir), out_root, executed_by, executed_role)
+    return spark.read.parquet(audit_path)

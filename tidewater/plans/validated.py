@@ -192,3 +192,15 @@ def validate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     policies = validate_policies_table(tables.policy_rows(spark, data_dir), now)
     records = load_claim_records(tables.claim_lines(spark, data_dir))
     return validate_claims_split(records, policies, now)[0]
+
+
+def policy_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of the validated policies between the master load and the current state."""
+    from tidewater.operators.changes import table_changes
+
+    now = session.run_timestamp()
+    raw = tables.policy_rows(spark, data_dir)
+    before = validate_policies_table(raw.filter(F.col("_source_file").contains("/master/")), now)
+    after = validate_policies_table(raw, now)
+    return table_changes(before, after, ["policy_number"],
+                         ignore=["_validated_at", "_loaded_at", "_row_number", "_source_file"])
