@@ -184,3 +184,36 @@ def audit_log_entries(spark: SparkSession, data_dir: str, executed_by: str = "et
     audit_path = write_full_build(spark, silver.build_silver_policies(spark, data_dir),
                                   silver.build_silver_claims(spark, data_dir), out_root, executed_by, executed_role)
     return spark.read.parquet(audit_path)
+
+
+# Reference SQL (DuckDB) for the gold entities over a ``silver_policies`` view; audit
+# columns are run times and are left out.
+GOLD_POLICIES_SQL = r"""
+SELECT policy_number, customer_id, agent_id, policy_type, effective_date, expiration_date,
+       TRY_CAST(annual_premium AS DECIMAL(12,2)) AS annual_premium, policy_status, renewal_flag, payment_frequency
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY policy_number
+                               ORDER BY _loaded_at DESC, _row_number DESC, _source_file DESC) AS rn
+  FROM silver_policies
+  WHERE coalesce(policy_number, '') <> '' AND coalesce(customer_id, '') <> '' AND coalesce(agent_id, '') <> ''
+    AND NOT (annual_premium IS NOT NULL AND TRY_CAST(annual_premium AS DECIMAL(12,2)) IS NULL)
+) WHERE rn = 1
+"""
+
+GOLD_CUSTOMERS_SQL = r"""
+SELECT customer_id, first_name, last_name, ssn, marital_status, email, phone
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id
+                               ORDER BY _loaded_at DESC, _row_number DESC, _source_file DESC) AS rn
+  FROM silver_policies WHERE coalesce(customer_id, '') <> ''
+) WHERE rn = 1
+"""
+
+GOLD_AGENTS_SQL = r"""
+SELECT agent_id, agency_name, agency_region
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY agent_id
+                               ORDER BY _loaded_at DESC, _row_number DESC, _source_file DESC) AS rn
+  FROM silver_policies WHERE coalesce(agent_id, '') <> ''
+) WHERE rn = 1
+"""

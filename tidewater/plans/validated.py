@@ -204,3 +204,34 @@ def policy_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     after = validate_policies_table(raw, now)
     return table_changes(before, after, ["policy_number"],
                          ignore=["_validated_at", "_loaded_at", "_row_number", "_source_file"])
+
+
+# Reference SQL (DuckDB) for the per-row policy validation rules.
+POLICY_VALIDATION_FLAGS_SQL = r"""
+WITH f AS (
+  SELECT policy_number, _source_file, _row_number, _loaded_at,
+    coalesce(email <> '' AND regexp_full_match(email, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}'), false)
+      AS is_valid_email,
+    coalesce(phone <> '' AND regexp_full_match(regexp_replace(phone, '[^0-9]', '', 'g'), '1?[0-9]{10}'), false)
+      AS is_valid_phone,
+    coalesce(zip <> '' AND regexp_full_match(trim(zip), '[0-9]{5}(-[0-9]{4})?'), false) AS is_valid_zip,
+    coalesce(ssn <> '' AND regexp_full_match(trim(ssn), '[0-9]{3}-[0-9]{2}-[0-9]{4}'), false) AS is_valid_ssn,
+    CASE WHEN regexp_full_match(expiration_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN CAST(try_strptime(expiration_date, '%Y-%m-%d') AS DATE) END
+      > CASE WHEN regexp_full_match(effective_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             THEN CAST(try_strptime(effective_date, '%Y-%m-%d') AS DATE) END AS is_valid_dates,
+    CASE WHEN regexp_full_match(annual_premium, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN TRY_CAST(annual_premium AS DECIMAL(12,2)) END > 0 AS is_valid_premium
+  FROM policy_rows)
+SELECT policy_number, is_valid_email, is_valid_phone, is_valid_zip, is_valid_ssn, is_valid_dates, is_valid_premium,
+  is_valid_email AND is_valid_phone AND is_valid_zip AND is_valid_ssn AND is_valid_dates AND is_valid_premium
+    AS is_valid_record,
+  concat_ws('|', CASE WHEN NOT is_valid_email THEN 'INVALID_EMAIL' END,
+                 CASE WHEN NOT is_valid_phone THEN 'INVALID_PHONE' END,
+                 CASE WHEN NOT is_valid_zip THEN 'INVALID_ZIP' END,
+                 CASE WHEN NOT is_valid_ssn THEN 'INVALID_SSN' END,
+                 CASE WHEN NOT is_valid_dates THEN 'INVALID_DATES' END,
+                 CASE WHEN NOT is_valid_premium THEN 'INVALID_PREMIUM' END) AS validation_errors,
+  _source_file, _row_number, _loaded_at
+FROM f
+"""
