@@ -5,8 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tidewater import session
 
@@ -21,14 +20,13 @@ def new_log_id(step: int) -> int:
 
 def write_audited(df: DataFrame, path: str, target: str, operation: str, audit_path: str,
                   executed_by: str, executed_role: str, step: int) -> int | None:
-    """Overwrite ``path`` with ``df`` and append one audit entry; rows are counted while
-    writing (an observation), not by a second scan."""
+    """Overwrite ``path`` with ``df`` and append one audit entry. Rows written are
+    counted from the Parquet footers of the written files (no data scan)."""
     spark = df.sparkSession
-    obs = Observation(f"audit_{target}_{uuid.uuid4().hex[:8]}")
     rows, status, error = None, "SUCCESS", None
     try:
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-        rows = int(obs.get["rows"])
+        df.write.mode("overwrite").parquet(path)
+        rows = spark.read.parquet(path).count()
     except Exception as exc:  # the failure itself is what the audit entry records
         status, error = "FAILED", str(exc)[:2000]
     entry = spark.createDataFrame(

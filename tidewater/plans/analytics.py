@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater import session
 from tidewater.operators.anomalies import flag_iqr_outliers
 from tidewater.plans.curated import CuratedBuild
 
@@ -83,7 +84,13 @@ def train_and_score(policies: DataFrame, claims: DataFrame) -> DataFrame:
     from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    frame = propensity_frame(policies, claims).withColumn("label", F.col("has_claim").cast("double"))
+    spark = policies.sparkSession
+    # Model fitting makes several passes; materialise the frame once in the shared
+    # folder so the passes read it instead of recomputing the curated layer.
+    path = session.new_run_dir(spark, "propensity-frame")
+    labelled = propensity_frame(policies, claims).withColumn("label", F.col("has_claim").cast("double"))
+    labelled.write.mode("overwrite").parquet(path)
+    frame = spark.read.parquet(path)
     train = frame.filter(~F.col("__test"))
     test = frame.filter(F.col("__test"))
     cats = ["policy_type", "payment_frequency", "renewal"]

@@ -168,8 +168,14 @@ def write_full_build(spark: SparkSession, silver_policies: DataFrame, silver_cla
 
     now = now or session.run_timestamp()
     audit_path = f"{out_root}/audit_log"
-    built = [(e, build_entity(e, silver_policies, now)) for e in POLICY_ENTITIES]
-    built.append((CLAIMS, build_entity(CLAIMS, silver_claims, now)))
+    # Silver is written once and the gold builds read it back, so the raw files are
+    # parsed and cleaned once for all five tables.
+    silver_policies.write.mode("overwrite").parquet(f"{out_root}/silver_policies")
+    silver_claims.write.mode("overwrite").parquet(f"{out_root}/silver_claims")
+    sp = spark.read.parquet(f"{out_root}/silver_policies")
+    sc = spark.read.parquet(f"{out_root}/silver_claims")
+    built = [(e, build_entity(e, sp, now)) for e in POLICY_ENTITIES]
+    built.append((CLAIMS, build_entity(CLAIMS, sc, now)))
     for step, (entity, df) in enumerate(built, start=1):
         write_audited(df, f"{out_root}/{entity.name}", entity.name, "FULL_BUILD", audit_path,
                       executed_by, executed_role, step)
