@@ -6,13 +6,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def field_text(v: str | Column, path: str) -> Column:
+NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+
+
+def field_text(v: str | Column, path: str, source_text: Column | None = None) -> Column:
     """The value at ``path`` as text: strings as is, numbers as plain decimal text
-    (no exponent, no trailing fractional zeros), JSON null or a missing path as NULL."""
+    (no exponent, no trailing fractional zeros), JSON null or a missing path as NULL.
+
+    A parsed number keeps no sign for zero; when the record's source text is given, a
+    zero written with a minus sign under this key reads back as '-0'.
+    """
     v = F.col(v) if isinstance(v, str) else v
     elem = F.try_variant_get(v, path, "variant")
     as_text = F.try_variant_get(v, path, "string")
+    kind = F.schema_of_variant(elem)
     as_dec = elem.try_cast("decimal(38,18)").cast("string")
     plain = F.regexp_replace(F.regexp_replace(as_dec, r"(\.[0-9]*?)0+\z", "$1"), r"\.\z", "")
-    is_float = F.schema_of_variant(elem).isin("DOUBLE", "FLOAT")
-    return F.when(is_float & as_dec.isNotNull(), plain).otherwise(as_text)
+    out = F.when(kind.isin("DOUBLE", "FLOAT") & as_dec.isNotNull(), plain)
+    if source_text is not None:
+        key = path.rsplit(".", 1)[-1]
+        signed_zero = source_text.rlike('"' + key + r'"\s*:\s*-0(?:\.0*)?(?:[eE][+-]?[0-9]+)?\s*[,}\]]')
+        is_number = kind.isin(*NUMBER_TYPES) | kind.startswith("DECIMAL")
+        zero = elem.try_cast("double") == F.lit(0.0)
+        out = F.when(is_number & zero & signed_zero, F.lit("-0")).when(
+            kind.isin("DOUBLE", "FLOAT") & as_dec.isNotNull(), plain)
+    return out.otherwise(as_text)

@@ -42,13 +42,16 @@ def with_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return parsed.withColumn("__records", _records(F.col("__v"))).drop("__v")
 
 
-def load_claim_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def load_claim_records(lines: DataFrame, line_col: str = "line", keep_line: bool = False) -> DataFrame:
     """Records of the loadable lines: ``raw_data variant`` plus lineage and
-    ``_element_index`` (0-based position in the line's array)."""
+    ``_element_index`` (0-based position in the line's array). ``keep_line`` also
+    keeps the source text as ``__line`` for ``flatten_claims``."""
     lineage = [c for c in lines.columns if c != line_col]
     r = with_records(lines, line_col).filter(F.col("__records").isNotNull())
-    return r.select(F.posexplode("__records").alias("_element_index", "raw_data"), *lineage).select(
-        "raw_data", "_source_file", "_row_number", F.col("_element_index").cast("int"), "_loaded_at")
+    extra = [F.col(line_col).alias("__line")] if keep_line else []
+    out = r.select(F.posexplode("__records").alias("_element_index", "raw_data"), *lineage, *extra)
+    return out.select("raw_data", "_source_file", "_row_number", F.col("_element_index").cast("int"), "_loaded_at",
+                      *(["__line"] if keep_line else []))
 
 
 def quarantine_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -56,16 +59,17 @@ def quarantine_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return with_records(lines, line_col).filter(F.col("__records").isNull()).drop("__records")
 
 
-def split_claim_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
-    """``(records, quarantined)``; both come from one parse of each line."""
-    return load_claim_records(lines, line_col), quarantine_lines(lines, line_col)
+def split_claim_lines(lines: DataFrame, line_col: str = "line", keep_line: bool = False) -> tuple[DataFrame, DataFrame]:
+    """``(records, quarantined)`` of a set of lines."""
+    return load_claim_records(lines, line_col, keep_line), quarantine_lines(lines, line_col)
 
 
 def flatten_claims(records: DataFrame, address_key: str = "address") -> DataFrame:
     """The 13 text fields of each record (address fields from ``address_key``)."""
     v = F.col("raw_data")
-    fields = {f: field_text(v, f"$.{f}") for f in TOP_LEVEL_FIELDS}
+    text = F.col("__line") if "__line" in records.columns else None
+    fields = {f: field_text(v, f"$.{f}", text) for f in TOP_LEVEL_FIELDS}
     for f in ADDRESS_FIELDS:
-        fields[f] = field_text(v, f"$.{address_key}.{f}")
+        fields[f] = field_text(v, f"$.{address_key}.{f}", text)
     return records.select(*[fields[f].alias(f) for f in CLAIM_FIELDS],
                           "_source_file", "_row_number", "_element_index", "_loaded_at")

@@ -84,7 +84,7 @@ def clean_claims_stream(spark: SparkSession, source: str, run: StreamRun, trigge
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        records, bad = split_claim_lines(batch)
+        records, bad = split_claim_lines(batch, keep_line=True)
         quarantine.write_batch(bad, batch_id)
         target.write_batch(silver.clean_claims(flatten_claims(records), session.run_timestamp()), batch_id)
 
@@ -109,7 +109,7 @@ def ingest_claim_files_stream(spark: SparkSession, source: str, run: StreamRun,
         first = lines.groupBy("_source_file").agg(F.min("_loaded_at").alias("__first"))
         lines = lines.join(first, (lines["_source_file"] == first["_source_file"])
                            & (lines["_loaded_at"] == first["__first"]), "left_semi")
-        records, bad = split_claim_lines(lines)
+        records, bad = split_claim_lines(lines, keep_line=True)
         target.write_batch(flatten_claims(records), batch_id)
         quarantine.write_batch(bad, batch_id)
         ledger.write_batch(lines.select("_source_file", "_loaded_at").distinct(), batch_id)
