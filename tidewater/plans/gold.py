@@ -62,8 +62,10 @@ POLICY_ENTITIES = [CUSTOMERS, ADDRESSES, AGENTS, POLICIES]
 MONEY = "decimal(12,2)"
 
 
-def _project(entity: Entity, latest: DataFrame) -> DataFrame:
+def _project(entity: Entity, latest: DataFrame, keep_order: bool = False) -> DataFrame:
     cols = [F.col(entity.key)] + [F.col(s).alias(g) for g, s in entity.columns]
+    if keep_order:
+        cols.append(F.col("_order"))
     out = latest.select(*cols)
     if entity in (POLICIES, CLAIMS):
         money = [g for g, _ in entity.columns if g in ("annual_premium", "total_incurred", "total_paid")]
@@ -92,11 +94,14 @@ def entity_input(entity: Entity, silver_rows: DataFrame) -> DataFrame:
     return require_keys(silver_rows, list(entity.required))
 
 
-def latest_entity_rows(entity: Entity, silver_rows: DataFrame) -> DataFrame:
-    """One gold row per key (without audit columns) from silver rows."""
+def latest_entity_rows(entity: Entity, silver_rows: DataFrame, keep_order: bool = False) -> DataFrame:
+    """One gold row per key (without audit columns) from silver rows; ``keep_order``
+    also keeps the ordering lineage of the chosen row as an ``_order`` struct."""
     needed = list(dict.fromkeys([entity.key] + [s for _, s in entity.columns] + list(entity.order)))
     rows = entity_input(entity, silver_rows).select(*needed)
-    return _project(entity, latest_per_key(rows, [entity.key], list(entity.order)))
+    latest = latest_per_key(rows, [entity.key], list(entity.order))
+    out = _project(entity, latest.withColumn("_order", F.struct(*entity.order)), keep_order)
+    return out
 
 
 def build_entity(entity: Entity, silver_rows: DataFrame, now: str | None = None) -> DataFrame:

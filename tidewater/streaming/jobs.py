@@ -121,21 +121,40 @@ def ingest_claim_files_stream(spark: SparkSession, source: str, run: StreamRun,
 # ---- silver -> gold ----------------------------------------------------------------------
 
 def _gold_merge(entity: gold.Entity, table: VersionedTable, batch_rows: DataFrame, batch_id: int, now: str) -> None:
-    latest = gold.latest_entity_rows(entity, batch_rows)
+    """Merge a batch into a gold snapshot. The snapshot keeps each row's ordering
+    lineage (``_order``), so a batch row replaces a stored one only when it is newer:
+    files arriving out of order cannot roll a key back."""
+    latest = gold.latest_entity_rows(entity, batch_rows, keep_order=True)
+    before = table.before(batch_id)
+    stored = before.select(F.col(entity.key).alias("__k"), F.col("_order").alias("__stored"))
+    newer = (latest.join(stored, latest[entity.key] == stored["__k"], "left")
+             .filter(F.col("__stored").isNull() | (F.col("_order") > F.col("__stored")))
+             .drop("__k", "__stored"))
     ts = session.ts_literal(now)
-    merged = upsert(table.before(batch_id), latest, [entity.key],
+    merged = upsert(before, newer, [entity.key],
                     on_insert={"created_at": ts, "updated_at": F.lit(None).cast("timestamp_ntz")},
                     on_update={"updated_at": ts}, keep_on_update=["created_at"])
     table.write(merged, batch_id)
 
 
 def gold_table(spark: SparkSession, run: StreamRun, entity: gold.Entity, sample: DataFrame) -> VersionedTable:
-    ddl = select_ddl(gold.build_entity(entity, sample.limit(0), "2000-01-01 00:00:00"))
-    return VersionedTable(spark, run.out(entity.name), ddl)
+    """Versioned gold snapshot: the gold columns plus the ``_order`` lineage struct."""
+    empty = gold.latest_entity_rows(entity, sample.limit(0), keep_order=True)
+    cols = gold.build_entity(entity, sample.limit(0), "2000-01-01 00:00:00").columns
+    shaped = empty.withColumns({"created_at": F.lit(None).cast("timestamp_ntz"),
+                                "updated_at": F.lit(None).cast("timestamp_ntz")}).select(*cols, "_order")
+    return VersionedTable(spark, run.out(entity.name), select_ddl(shaped), public=cols)
+
+
+def _silver_stream(spark: SparkSession, silver_root: str, schema: StructType, max_files: int | None) -> DataFrame:
+    r = spark.readStream.schema(schema)
+    if max_files:
+        r = r.option("maxFilesPerTrigger", str(max_files))
+    return r.parquet(silver_root)
 
 
 def refresh_gold_stream(spark: SparkSession, silver_root: str, schema: StructType, run: StreamRun,
-                        trigger: str | None = None) -> dict[str, VersionedTable]:
+                        trigger: str | None = None, max_files: int | None = None) -> dict[str, VersionedTable]:
     """Each silver-policy micro-batch upserts gold customers, then addresses and
     agents, then policies. Only the batch is merged; untouched keys keep updated_at."""
     sample = spark.createDataFrame([], schema)
@@ -153,13 +172,12 @@ def refresh_gold_stream(spark: SparkSession, silver_root: str, schema: StructTyp
         finally:
             rows.unpersist()
 
-    stream = spark.readStream.schema(schema).parquet(silver_root)
-    _run(stream, handle, run.checkpoint + "/refresh_gold", trigger)
+    _run(_silver_stream(spark, silver_root, schema, max_files), handle, run.checkpoint + "/refresh_gold", trigger)
     return targets
 
 
 def upsert_gold_claims_stream(spark: SparkSession, silver_root: str, schema: StructType, run: StreamRun,
-                              trigger: str | None = None) -> VersionedTable:
+                              trigger: str | None = None, max_files: int | None = None) -> VersionedTable:
     """Each silver-claim micro-batch drops flagged repeats and blank keys, keeps the
     latest row per claim and upserts it into gold claims."""
     target = gold_table(spark, run, gold.CLAIMS, spark.createDataFrame([], schema))
@@ -169,8 +187,8 @@ def upsert_gold_claims_stream(spark: SparkSession, silver_root: str, schema: Str
             return
         _gold_merge(gold.CLAIMS, target, batch.select(*schema.fieldNames()), batch_id, session.run_timestamp())
 
-    stream = spark.readStream.schema(schema).parquet(silver_root)
-    _run(stream, handle, run.checkpoint + "/upsert_gold_claims", trigger)
+    _run(_silver_stream(spark, silver_root, schema, max_files), handle, run.checkpoint + "/upsert_gold_claims",
+         trigger)
     return target
 
 

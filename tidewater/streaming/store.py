@@ -61,8 +61,9 @@ class AppendOnlyTable:
 class VersionedTable:
     """A table rewritten per batch as a new snapshot ``v=<batch id>``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema_ddl: str):
+    def __init__(self, spark: SparkSession, root: str, schema_ddl: str, public: list[str] | None = None):
         self.spark, self.root, self.schema_ddl = spark, root.rstrip("/"), schema_ddl
+        self.public = public
 
     def _versions(self) -> list[int]:
         out = []
@@ -82,10 +83,13 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(f"{self.root}/{VERSION_DIR}{batch_id}")
 
     def current(self) -> DataFrame:
+        """Newest committed snapshot, with the public columns only."""
         vs = self._versions()
         if not vs:
-            return self.spark.createDataFrame([], self.schema_ddl)
-        return self.spark.read.schema(self.schema_ddl).parquet(f"{self.root}/{VERSION_DIR}{vs[-1]}")
+            df = self.spark.createDataFrame([], self.schema_ddl)
+        else:
+            df = self.spark.read.schema(self.schema_ddl).parquet(f"{self.root}/{VERSION_DIR}{vs[-1]}")
+        return df.select(*self.public) if self.public else df
 
 
 def batch_time(batch: DataFrame) -> str:
