@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import assert_same, duck
-from tidewater.plans import gold, landing, quality, silver, validated
+from tidewater.plans import gold, kpi, landing, quality, silver, validated
 
 SILVER_COLUMNS = [c for c in silver.SILVER_POLICY_ORDER if c != "cleaned_at"]
 
@@ -22,7 +22,7 @@ CASES = [
 
 
 def with_silver(sql: str) -> str:
-    return f"WITH silver_policies AS ({silver.SILVER_POLICIES_SQL}) {sql}"
+    return f"WITH silver_policies AS ({silver.SILVER_POLICIES_SQL}) SELECT * FROM ({sql})"
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
@@ -55,3 +55,34 @@ def test_gold_entities_match_reference_sql(spark, sf001, job, sql):
 
 def test_distinct_agent_rows_match_reference_sql(spark, sf001):
     assert_same(quality.distinct_agent_rows(spark, sf001), duck(sf001), with_silver(quality.DISTINCT_AGENT_ROWS_SQL))
+
+
+def with_validated(sql: str) -> str:
+    return (f"WITH validated_policies AS ({validated.VALIDATED_POLICIES_SQL}), "
+            f"curated_policies AS ({kpi.CURATED_POLICIES_SQL}) SELECT * FROM ({sql})")
+
+
+def test_validated_policies_match_reference_sql(spark, sf001):
+    df = validated.validate_policies(spark, sf001).drop("_validated_at")
+    assert_same(df, duck(sf001), validated.VALIDATED_POLICIES_SQL)
+
+
+def test_validated_policies_match_on_odd_rows(spark, odd):
+    df = validated.validate_policies(spark, odd).drop("_validated_at")
+    assert_same(df, duck(odd), validated.VALIDATED_POLICIES_SQL)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (kpi.agent_contact_quality, kpi.AGENT_CONTACT_QUALITY_SQL),
+    (kpi.policy_validation_by_state, kpi.POLICY_VALIDATION_BY_STATE_SQL),
+    (kpi.cross_sell_penetration, kpi.CROSS_SELL_PENETRATION_SQL),
+    (kpi.city_premium_benchmark, kpi.CITY_PREMIUM_BENCHMARK_SQL),
+], ids=["agent_contact_quality", "policy_validation_by_state", "cross_sell_penetration", "city_premium_benchmark"])
+def test_kpis_match_reference_sql(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), duck(sf001), with_validated(sql))
+
+
+def test_curated_policies_match_reference_sql(spark, sf001):
+    from tidewater.plans import curated
+    df = curated.curate_policies(spark, sf001).drop("_created_at", "_updated_at")
+    assert_same(df, duck(sf001), with_validated(kpi.CURATED_POLICIES_SQL))

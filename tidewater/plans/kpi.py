@@ -198,3 +198,71 @@ def policy_only_claim_only(spark: SparkSession, data_dir: str) -> DataFrame:
     b = CuratedBuild(spark, data_dir)
     return policy_only_claim_only_table(b.validated_policies, b.validated_claims)
 
+
+
+# Reference SQL (DuckDB) over a ``validated_policies`` view.
+AGENT_CONTACT_QUALITY_SQL = r"""
+WITH c AS (
+  SELECT agent_id, customer_id, bool_or(NOT is_valid_email) AS e, bool_or(NOT is_valid_phone) AS p,
+         bool_or(NOT is_valid_zip) AS z
+  FROM validated_policies GROUP BY agent_id, customer_id)
+SELECT agent_id, CAST(count(*) AS BIGINT) AS customers,
+  CAST(count(*) FILTER (WHERE e) AS BIGINT) AS bad_email_customers,
+  CAST(count(*) FILTER (WHERE p) AS BIGINT) AS bad_phone_customers,
+  CAST(count(*) FILTER (WHERE z) AS BIGINT) AS bad_zip_customers,
+  CAST(count(*) FILTER (WHERE e OR p OR z) AS BIGINT) AS bad_any_customers,
+  CAST(round(CAST(count(*) FILTER (WHERE e OR p OR z) AS DECIMAL(20,0)) * 100 / count(*), 2) AS DECIMAL(5,2))
+    AS pct_bad_any
+FROM c GROUP BY agent_id
+"""
+
+POLICY_VALIDATION_BY_STATE_SQL = r"""
+SELECT state, CAST(count(*) AS BIGINT) AS policies,
+  CAST(count(*) FILTER (WHERE NOT coalesce(is_valid_dates, false)) AS BIGINT) AS bad_dates,
+  CAST(count(*) FILTER (WHERE NOT coalesce(is_valid_premium, false)) AS BIGINT) AS bad_premium,
+  CAST(count(*) FILTER (WHERE NOT coalesce(is_valid_dates, false) OR NOT coalesce(is_valid_premium, false))
+       AS BIGINT) AS bad_either,
+  CAST(round(CAST(count(*) FILTER (WHERE NOT coalesce(is_valid_dates, false)
+                                   OR NOT coalesce(is_valid_premium, false)) AS DECIMAL(20,0)) * 100 / count(*), 2)
+       AS DECIMAL(5,2)) AS pct_invalid
+FROM validated_policies GROUP BY state
+"""
+
+# Over a ``validated_policies`` view: curated policies, then the portfolio KPIs. The
+# monthly premium is computed in integer cents (premiums are positive) because DuckDB
+# divides decimals in floating point.
+CURATED_POLICIES_SQL = r"""
+SELECT policy_number, customer_id, agent_id, policy_type, effective_date, expiration_date, annual_premium,
+  policy_status, renewal_flag, payment_frequency,
+  CAST(datediff('day', effective_date, expiration_date) AS BIGINT) AS policy_term_days,
+  CAST(CAST((CAST(annual_premium * 100 AS BIGINT) + 6) // 12 AS DECIMAL(18,2)) * CAST(0.01 AS DECIMAL(3,2))
+       AS DECIMAL(12,2)) AS premium_per_month,
+  policy_status = 'ACTIVE' AS is_active, _source_file
+FROM validated_policies WHERE is_valid_record
+"""
+
+CROSS_SELL_PENETRATION_SQL = r"""
+SELECT customer_id, CAST(count(*) AS BIGINT) AS policies,
+  CAST(len(list_sort(list_distinct(list(policy_type)))) AS INTEGER) AS policy_types,
+  list_sort(list_distinct(list(policy_type))) AS type_list,
+  len(list_distinct(list(policy_type))) >= 2 AS is_multi_type,
+  list_contains(list(policy_type), 'AUTO') AND list_contains(list(policy_type), 'HOME') AS has_auto_and_home
+FROM curated_policies GROUP BY customer_id
+"""
+
+CITY_PREMIUM_BENCHMARK_SQL = r"""
+WITH addr AS (
+  SELECT customer_id, city, state FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id
+                                 ORDER BY effective_date DESC NULLS LAST, policy_number DESC NULLS LAST) AS rn
+    FROM validated_policies WHERE is_valid_record AND address IS NOT NULL) WHERE rn = 1),
+j AS (SELECT p.annual_premium, a.state, a.city FROM curated_policies p JOIN addr a USING (customer_id)),
+g AS (SELECT state, city, count(*) AS n, sum(annual_premium) AS s FROM j GROUP BY state, city),
+st AS (SELECT state, sum(annual_premium) / count(*) AS sa FROM j GROUP BY state),
+tot AS (SELECT sum(annual_premium) / count(*) AS oa FROM j)
+SELECT g.state, g.city, CAST(g.n AS BIGINT) AS policies, CAST(g.s AS DOUBLE) / g.n AS avg_premium,
+  CAST(st.sa AS DOUBLE) AS state_avg_premium, CAST(tot.oa AS DOUBLE) AS overall_avg_premium,
+  CAST(g.s AS DOUBLE) / g.n - CAST(st.sa AS DOUBLE) AS gap_to_state,
+  CAST(g.s AS DOUBLE) / g.n - CAST(tot.oa AS DOUBLE) AS gap_to_overall
+FROM g LEFT JOIN st ON g.state IS NOT DISTINCT FROM st.state, tot
+"""

@@ -235,3 +235,40 @@ SELECT policy_number, is_valid_email, is_valid_phone, is_valid_zip, is_valid_ssn
   _source_file, _row_number, _loaded_at
 FROM f
 """
+
+
+def _title_sql(expr: str) -> str:
+    return (f"CASE WHEN {expr} IS NULL THEN NULL ELSE array_to_string(list_transform(string_split(lower({expr}), ' '),"
+            f" lambda w: upper(left(w, 1)) || substr(w, 2)), ' ') END")
+
+
+# Reference SQL (DuckDB) for the validated policies (``_validated_at`` is a run time).
+VALIDATED_POLICIES_SQL = r"""
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY policy_number
+                                 ORDER BY _loaded_at DESC, _row_number DESC, _source_file DESC) AS rn
+    FROM policy_rows WHERE policy_number IS NOT NULL) WHERE rn = 1 AND customer_id IS NOT NULL),
+flags AS (""" + POLICY_VALIDATION_FLAGS_SQL.replace("FROM policy_rows)", "FROM latest)") + r""")
+SELECT l.policy_number, l.customer_id,
+  """ + _title_sql("trim(l.first_name)") + r""" AS first_name,
+  """ + _title_sql("trim(l.last_name)") + r""" AS last_name,
+  trim(l.ssn) AS ssn, lower(trim(l.email)) AS email, trim(l.phone) AS phone, trim(l.address) AS address,
+  """ + _title_sql("trim(l.city)") + r""" AS city,
+  upper(trim(l.state)) AS state, trim(l.zip) AS zip, upper(trim(l.policy_type)) AS policy_type,
+  CASE WHEN regexp_full_match(l.effective_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN CAST(try_strptime(l.effective_date, '%Y-%m-%d') AS DATE) END AS effective_date,
+  CASE WHEN regexp_full_match(l.expiration_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN CAST(try_strptime(l.expiration_date, '%Y-%m-%d') AS DATE) END AS expiration_date,
+  CASE WHEN regexp_full_match(l.annual_premium, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+       THEN TRY_CAST(l.annual_premium AS DECIMAL(12,2)) END AS annual_premium,
+  upper(trim(l.payment_frequency)) AS payment_frequency,
+  CASE WHEN upper(trim(l.renewal_flag)) IN ('Y', 'YES') THEN true
+       WHEN upper(trim(l.renewal_flag)) IN ('N', 'NO') THEN false END AS renewal_flag,
+  upper(trim(l.policy_status)) AS policy_status,
+  """ + _title_sql("trim(l.marital_status)") + r""" AS marital_status,
+  trim(l.agent_id) AS agent_id, trim(l.agency_name) AS agency_name, trim(l.agency_region) AS agency_region,
+  f.is_valid_email, f.is_valid_phone, f.is_valid_zip, f.is_valid_ssn, f.is_valid_dates, f.is_valid_premium,
+  f.is_valid_record, f.validation_errors, l._loaded_at, l._source_file, l._row_number
+FROM latest l JOIN flags f USING (_source_file, _row_number, _loaded_at)
+"""
