@@ -6,28 +6,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-
-
-def field_text(v: str | Column, path: str, source_text: Column | None = None) -> Column:
+def field_text(v: str | Column, path: str, source_text: Column | None = None,
+               as_text: Column | None = None) -> Column:
     """The value at ``path`` as text: strings as is, numbers as plain decimal text
     (no exponent, no trailing fractional zeros), JSON null or a missing path as NULL.
 
-    A parsed number keeps no sign for zero; when the record's source text is given, a
-    zero written with a minus sign under this key reads back as '-0'.
+    Parsed decimals already print plainly; only numbers stored as floating point (from
+    exponent notation) print with an exponent or a trailing '.0', so the type is looked
+    up for those values alone. A parsed zero keeps no sign; when the record's source
+    text is given, a zero written with a minus sign under this key reads back as '-0'.
+    ``as_text`` may pass in ``raw_text(v, path)`` computed in an earlier projection, so
+    the variant is walked once per field.
     """
     v = F.col(v) if isinstance(v, str) else v
+    as_text = raw_text(v, path) if as_text is None else as_text
+    floaty = as_text.contains("E") | as_text.endswith(".0")
     elem = F.try_variant_get(v, path, "variant")
-    as_text = F.try_variant_get(v, path, "string")
-    kind = F.schema_of_variant(elem)
+    is_float = floaty & F.schema_of_variant(elem).isin("DOUBLE", "FLOAT")
     as_dec = elem.try_cast("decimal(38,18)").cast("string")
     plain = F.regexp_replace(F.regexp_replace(as_dec, r"(\.[0-9]*?)0+\z", "$1"), r"\.\z", "")
-    out = F.when(kind.isin("DOUBLE", "FLOAT") & as_dec.isNotNull(), plain)
+    out = F.when(is_float & as_dec.isNotNull(), plain)
     if source_text is not None:
         key = path.rsplit(".", 1)[-1]
         signed_zero = source_text.rlike('"' + key + r'"\s*:\s*-0(?:\.0*)?(?:[eE][+-]?[0-9]+)?\s*[,}\]]')
-        is_number = kind.isin(*NUMBER_TYPES) | kind.startswith("DECIMAL")
-        zero = elem.try_cast("double") == F.lit(0.0)
-        out = F.when(is_number & zero & signed_zero, F.lit("-0")).when(
-            kind.isin("DOUBLE", "FLOAT") & as_dec.isNotNull(), plain)
+        out = F.when((as_text == F.lit("0")) & signed_zero, F.lit("-0")).when(is_float & as_dec.isNotNull(), plain)
     return out.otherwise(as_text)
+
+
+def raw_text(v: Column, path: str) -> Column:
+    """The value at ``path`` cast to text by the variant itself."""
+    return F.try_variant_get(v, path, "string")

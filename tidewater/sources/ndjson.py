@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.jsontext import field_text
+from tidewater.functions.jsontext import field_text, raw_text
 from tidewater.tables import CLAIM_FIELDS
 
 # Fields read from the top level of a claim object, and from its address object.
@@ -27,19 +27,22 @@ def _parsed(line: Column) -> Column:
     return F.when(line.rlike(_SHAPE), F.try_parse_json(line))
 
 
-def _records(v: Column) -> Column:
-    """Array of claim objects held by a parsed line, or NULL when it holds none."""
-    kind = F.schema_of_variant(v)
+def _records(v: Column, line: Column) -> Column:
+    """Array of claim objects held by a parsed line, or NULL when it holds none. A
+    parsed line is an object or an array by its first character (the shape guard
+    admits nothing else); only array elements need their type looked up."""
+    first = F.substring(F.regexp_replace(line, r"\A\s+", ""), 1, 1)
     elems = F.try_variant_get(v, "$", "array<variant>")
     all_objects = F.forall(elems, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
-    return (F.when(kind.startswith("OBJECT"), F.array(v))
-            .when(kind.startswith("ARRAY") & (F.size(elems) > 0) & all_objects, elems))
+    return (F.when(v.isNull(), F.lit(None))
+            .when(first == F.lit("{"), F.array(v))
+            .when((first == F.lit("[")) & (F.size(elems) > 0) & all_objects, elems))
 
 
 def with_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Adds ``__records`` (array<variant> or NULL) to each line row."""
     parsed = lines.withColumn("__v", _parsed(F.col(line_col)))
-    return parsed.withColumn("__records", _records(F.col("__v"))).drop("__v")
+    return parsed.withColumn("__records", _records(F.col("__v"), F.col(line_col))).drop("__v")
 
 
 def load_claim_records(lines: DataFrame, line_col: str = "line", keep_line: bool = False) -> DataFrame:
@@ -65,11 +68,17 @@ def split_claim_lines(lines: DataFrame, line_col: str = "line", keep_line: bool
 
 
 def flatten_claims(records: DataFrame, address_key: str = "address") -> DataFrame:
-    """The 13 text fields of each record (address fields from ``address_key``)."""
+    """The 13 text fields of each record (address fields from ``address_key``).
+
+    Each field is read from the variant once, in its own projection, and then turned
+    into plain text; the source text (``__line``, when kept) restores signed zeros."""
     v = F.col("raw_data")
-    text = F.col("__line") if "__line" in records.columns else None
-    fields = {f: field_text(v, f"$.{f}", text) for f in TOP_LEVEL_FIELDS}
-    for f in ADDRESS_FIELDS:
-        fields[f] = field_text(v, f"$.{address_key}.{f}", text)
-    return records.select(*[fields[f].alias(f) for f in CLAIM_FIELDS],
-                          "_source_file", "_row_number", "_element_index", "_loaded_at")
+    paths = {f: f"$.{f}" for f in TOP_LEVEL_FIELDS}
+    paths.update({f: f"$.{address_key}.{f}" for f in ADDRESS_FIELDS})
+    keep = ["raw_data", "_source_file", "_row_number", "_element_index", "_loaded_at"]
+    has_line = "__line" in records.columns
+    staged = records.select(*keep, *(["__line"] if has_line else []),
+                            *[raw_text(v, p).alias(f"__t_{f}") for f, p in paths.items()])
+    text = F.col("__line") if has_line else None
+    return staged.select(*[field_text(v, paths[f], text, F.col(f"__t_{f}")).alias(f) for f in CLAIM_FIELDS],
+                         "_source_file", "_row_number", "_element_index", "_loaded_at")

@@ -28,17 +28,30 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Spread rows over the cluster when the scan yields fewer splits than cores.
+
+    Parsing and cleaning are per-row CPU work; a raw table landed as one large row
+    group would otherwise run in one task. A table of many files or row groups already
+    scans in parallel and is returned unchanged, with no shuffle added.
+    """
+    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table (a Parquet file or folder) of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def policy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "policy_rows")
+    return spread(read_table(spark, data_dir, "policy_rows"))
 
 
 def claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "claim_lines")
+    return spread(read_table(spark, data_dir, "claim_lines"))
 
 
 def user_access(spark: SparkSession, data_dir: str) -> DataFrame:
