@@ -66,3 +66,9 @@ def as_report(df: DataFrame, kind: str, value: Column | None = None) -> DataFram
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
+
+
+def sort_report(df: DataFrame, count: str = "cnt", value: str | None = None) -> DataFrame:
+    """Order a report by count, largest first, then by value."""
+    order = [F.col(count).desc()] + ([F.col(value).asc_nulls_first()] if value else [])
+    return df.orderBy(*order)

@@ -298,3 +298,36 @@ def refresh_curated_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     run = _new_run(spark, "refresh-curated")
     source = tables.table_path(data_dir, "policy_rows")
     return refresh_curated_stream(spark, source, run)["curated_policies"].current()
+
+
+# ---- landed files -> raw, each file once -------------------------------------------------
+
+def load_new_policy_files_stream(spark: SparkSession, landing: str, run: StreamRun, trigger: str | None = None,
+                                 max_files: int | None = None) -> AppendOnlyTable:
+    """Load each landed policy CSV file at most once and leave it in place: the file
+    source's checkpoint remembers which paths were loaded, so a later run over the
+    same folder adds only new files. Rows keep their file lineage and load time."""
+    from tidewater.sources.files import LENIENT_NULL_TOKENS, string_schema
+    from tidewater.functions.text import null_tokens
+    from tidewater.tables import POLICY_COLUMNS
+
+    target = AppendOnlyTable(spark, run.out("raw_policies"))
+    r = (spark.readStream.schema(string_schema(POLICY_COLUMNS))
+         .options(header="true", multiLine="true", escape='"', mode="PERMISSIVE", encoding="UTF-8"))
+    if max_files:
+        r = r.option("maxFilesPerTrigger", str(max_files))
+    stream = r.csv(landing).select("*", F.col("_metadata.file_path").alias("_source_file"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        now = session.ts_literal(session.run_timestamp())
+        numbered = batch.withColumn("__id", F.monotonically_increasing_id())
+        first = numbered.groupBy("_source_file").agg(F.min("__id").alias("__first"))
+        rows = numbered.join(first, "_source_file").withColumn(
+            "_row_number", (F.col("__id") - F.col("__first") + 1).cast("bigint"))
+        target.write_batch(rows.select(*[null_tokens(c, LENIENT_NULL_TOKENS).alias(c) for c in POLICY_COLUMNS],
+                                       "_source_file", "_row_number", now.alias("_loaded_at")), batch_id)
+
+    _run(stream, handle, run.checkpoint + "/load_policy_files", trigger)
+    return target
