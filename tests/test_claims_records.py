@@ -4,7 +4,6 @@ import json
 from collections import Counter
 from decimal import Decimal
 
-import pytest
 
 from tidewater import tables
 from tidewater.plans import silver

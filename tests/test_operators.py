@@ -73,3 +73,14 @@ def test_table_changes(spark):
     after = spark.createDataFrame([("a", 1, None), ("b", 2, "y"), ("d", 4, None)], "k string, v int, w string")
     got = sorted(tuple(r) for r in table_changes(before, after, ["k"]).collect())
     assert got == [("b", "UPDATE"), ("c", "DELETE"), ("d", "INSERT")]
+
+
+def test_insert_defaults_and_report_order(spark):
+    from tidewater.operators.conform import append_with_defaults
+    from tidewater.operators.quality import sort_report
+
+    df = spark.createDataFrame([("b", 1), ("a", 3), ("c", 3)], "value string, cnt int")
+    assert [r["value"] for r in sort_report(df, "cnt", "value").collect()] == ["a", "c", "b"]
+    shaped = append_with_defaults(df, ["cnt", "status", "value"], {"status": F.lit("SUCCESS")})
+    assert shaped.columns == ["cnt", "status", "value"]
+    assert {r["status"] for r in shaped.collect()} == {"SUCCESS"}

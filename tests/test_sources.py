@@ -76,3 +76,18 @@ def test_conform_sends_bad_rows_to_rejects(spark):
     assert sorted(r["reason"] for r in bad.collect()) == ["AMOUNT_NOT_DECIMAL", "MISSING_K"]
     assert good.count() + bad.count() == df.count()
     assert dict(good.dtypes)["amount"] == "decimal(12,2)"
+
+
+def test_landed_files_listing_and_sinks(spark):
+    from tidewater.sources.sinks import append_table, create_empty, replace_table
+
+    root = tempfile.mkdtemp(prefix="tidewater-sinks-")
+    write(os.path.join(root, "landing", "x", "a.csv"), [HEADER, row("P1")])
+    listed = files.list_landed_files(spark, os.path.join(root, "landing")).collect()
+    assert [r["path"].endswith("a.csv") for r in listed] == [True] and listed[0]["length"] > 0
+    t = os.path.join(root, "t")
+    create_empty(spark, t, "k string")
+    assert spark.read.parquet(t).count() == 0
+    replace_table(spark.createDataFrame([("a",)], "k string"), t)
+    append_table(spark.createDataFrame([("b",)], "k string"), t)
+    assert sorted(r[0] for r in spark.read.parquet(t).collect()) == ["a", "b"]

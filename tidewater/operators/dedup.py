@@ -27,12 +27,6 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     return agg.select(*[F.col(c) if c in keys else F.col(names[c]).alias(c) for c in df.columns])
 
 
-def first_per_key_window(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """Rank-1 row per key for an arbitrary ``order`` of sort Columns."""
-    w = Window.partitionBy(*_cols(keys)).orderBy(*order)
-    return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
-
-
 def flag_repeats(df: DataFrame, partition: list[str], order: list[str], name: str,
                  eligible: Column | None = None) -> DataFrame:
     """``name`` is true on every row of a partition but the first in ascending ``order``

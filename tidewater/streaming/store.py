@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 BATCH_DIR = "batch_id="
 VERSION_DIR = "v="
@@ -90,20 +89,3 @@ class VersionedTable:
         else:
             df = self.spark.read.schema(self.schema_ddl).parquet(f"{self.root}/{VERSION_DIR}{vs[-1]}")
         return df.select(*self.public) if self.public else df
-
-
-def batch_time(batch: DataFrame) -> str:
-    """Processing time of a micro-batch (UTC wall clock)."""
-    from tidewater import session
-
-    return session.run_timestamp()
-
-
-def non_empty(df: DataFrame) -> bool:
-    return not df.isEmpty()
-
-
-def select_ddl(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-
-
