@@ -89,3 +89,8 @@ class VersionedTable:
         else:
             df = self.spark.read.schema(self.schema_ddl).parquet(f"{self.root}/{VERSION_DIR}{vs[-1]}")
         return df.select(*self.public) if self.public else df
+
+
+def select_ddl(df: DataFrame) -> str:
+    """Schema of ``df`` as DDL text (used to read snapshots with a fixed schema)."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
