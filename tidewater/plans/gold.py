@@ -228,3 +228,13 @@ FROM (
   FROM silver_policies WHERE coalesce(agent_id, '') <> ''
 ) WHERE rn = 1
 """
+
+GOLD_CLAIMS_SQL = r"""
+SELECT claim_id, policy_number, customer_id, claim_type, incident_date, fnol_datetime, status, report_channel,
+       TRY_CAST(total_incurred AS DECIMAL(12,2)) AS total_incurred, TRY_CAST(total_paid AS DECIMAL(12,2)) AS total_paid
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY _loaded_at DESC, _row_number DESC, _source_file DESC,
+                                                          _element_index DESC) AS rn
+  FROM silver_claims WHERE NOT is_duplicate AND coalesce(claim_id, '') <> ''
+) WHERE rn = 1
+"""

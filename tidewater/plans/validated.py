@@ -272,3 +272,39 @@ SELECT l.policy_number, l.customer_id,
   f.is_valid_record, f.validation_errors, l._loaded_at, l._source_file, l._row_number
 FROM latest l JOIN flags f USING (_source_file, _row_number, _loaded_at)
 """
+
+
+# Reference SQL (DuckDB) for validated claims over a ``claim_fields`` view (fields read
+# from the records, address from the older producer's key) and a ``validated_policies``
+# view; ``_validated_at`` left out.
+VALIDATED_CLAIMS_SQL = r"""
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY _loaded_at DESC, _row_number DESC,
+                                 _source_file DESC, _element_index DESC) AS rn
+    FROM claim_fields WHERE claim_id IS NOT NULL) WHERE rn = 1 AND policy_number IS NOT NULL),
+t AS (
+  SELECT claim_id, policy_number, customer_id, upper(state) AS state,
+    """ + _title_sql("city") + r""" AS city, zip, upper(claim_type) AS claim_type,
+    CASE WHEN regexp_full_match(incident_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN CAST(try_strptime(incident_date, '%Y-%m-%d') AS DATE) END AS incident_date,
+    CASE WHEN regexp_full_match(fnol_datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')
+         THEN TRY_CAST(replace(fnol_datetime, 'T', ' ') AS TIMESTAMP) END AS fnol_datetime,
+    upper(status) AS status, upper(report_channel) AS report_channel,
+    CASE WHEN regexp_full_match(total_incurred, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN TRY_CAST(total_incurred AS DECIMAL(14,2)) END AS total_incurred,
+    CASE WHEN regexp_full_match(total_paid, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+         THEN TRY_CAST(total_paid AS DECIMAL(14,2)) END AS total_paid,
+    _loaded_at, _source_file, _row_number, _element_index
+  FROM latest)
+SELECT t.*, incident_date <= CAST(fnol_datetime AS DATE) AS is_valid_dates,
+  (total_paid <= total_incurred AND total_incurred >= 0 AND total_paid >= 0) AS is_valid_amounts,
+  policy_number IN (SELECT policy_number FROM validated_policies) AS has_matching_policy,
+  (incident_date <= CAST(fnol_datetime AS DATE))
+    AND (total_paid <= total_incurred AND total_incurred >= 0 AND total_paid >= 0) AS is_valid_record,
+  concat_ws('|', CASE WHEN NOT (incident_date <= CAST(fnol_datetime AS DATE)) THEN 'INVALID_DATES' END,
+                 CASE WHEN NOT (total_paid <= total_incurred) THEN 'PAID_EXCEEDS_INCURRED' END,
+                 CASE WHEN NOT (total_incurred >= 0) THEN 'NEGATIVE_INCURRED' END,
+                 CASE WHEN NOT (total_paid >= 0) THEN 'NEGATIVE_PAID' END) AS validation_errors
+FROM t
+"""
