@@ -91,3 +91,16 @@ def test_landed_files_listing_and_sinks(spark):
     replace_table(spark.createDataFrame([("a",)], "k string"), t)
     append_table(spark.createDataFrame([("b",)], "k string"), t)
     assert sorted(r[0] for r in spark.read.parquet(t).collect()) == ["a", "b"]
+
+
+def test_split_csv_reads_keep_file_positions(spark):
+    d = tempfile.mkdtemp(prefix="tidewater-csv-")
+    lines = [HEADER] + [row(f"P{i:05d}", address="x" * 200) for i in range(1, 3001)]
+    write(os.path.join(d, "big.csv"), lines)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        out = files.read_csv_lenient(spark, d, loaded_at="2024-01-01 00:00:00", multi_line=False)
+        got = sorted((r["policy_number"], r["_row_number"]) for r in out.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [(f"P{i:05d}", i) for i in range(1, 3001)]
