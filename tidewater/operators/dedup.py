@@ -30,22 +30,28 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
 def flag_repeats(df: DataFrame, partition: list[str], order: list[str], name: str,
                  eligible: Column | None = None) -> DataFrame:
     """``name`` is true on every row of a partition but the first in ascending ``order``
-    (NULLs first); rows not ``eligible`` are never flagged.
+    (NULLs first); rows not ``eligible`` are never flagged. When the first row has exact
+    copies, exactly one of them is left unflagged.
 
     The first row per partition comes from a partial aggregate (one row per key and
     task before the shuffle) joined back on the key, so a hot key never lands whole in
-    one task; adaptive execution splits the skewed side of the join.
+    one task; adaptive execution splits the skewed side of the join. Copies of a first
+    row are collapsed by a second partial aggregate and re-expanded, so no row id (which
+    could differ between two reads of a shuffle) is needed.
     """
+    cols = df.columns
     eligible = F.lit(True) if eligible is None else eligible
-    # Exact copies tie on ``order``; the scan position decides which copy comes first.
-    tagged = df.withColumns({"__elig": F.coalesce(eligible, F.lit(False)),
-                             "__uid": F.monotonically_increasing_id()})
-    pos = F.struct(*[F.col(o).alias(f"p{i}") for i, o in enumerate(order)], F.col("__uid").alias("uid"))
-    firsts = (tagged.filter("__elig").groupBy(*partition).agg(F.min(pos).alias("__first")))
+    tagged = df.withColumn("__elig", F.coalesce(eligible, F.lit(False)))
+    pos = F.struct(*[F.col(o).alias(f"p{i}") for i, o in enumerate(order)])
+    firsts = tagged.filter("__elig").groupBy(*partition).agg(F.min(pos).alias("__first"))
     cond = [tagged[p].eqNullSafe(firsts[p]) for p in partition]
     j = tagged.join(firsts, on=cond, how="left").select(tagged["*"], firsts["__first"])
-    flag = F.when(F.col("__elig"), ~pos.eqNullSafe(F.col("__first"))).otherwise(F.lit(False))
-    return j.withColumn(name, flag).drop("__elig", "__first", "__uid")
+    is_first = F.col("__elig") & pos.eqNullSafe(F.col("__first"))
+    rest = j.filter(~is_first).withColumn(name, F.col("__elig")).select(*cols, name)
+    copies = j.filter(is_first).groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    firsts_out = (copies.withColumn("__i", F.explode(F.sequence(F.lit(1), F.col("__n").cast("int"))))
+                  .withColumn(name, F.col("__i") > 1).select(*cols, name))
+    return rest.unionByName(firsts_out)
 
 
 def require_keys(df: DataFrame, keys: list[str]) -> DataFrame:
