@@ -69,9 +69,9 @@ def city_premium_benchmark_table(policies: DataFrame, addresses: DataFrame) -> D
                                        F.sum("annual_premium").alias("__sum"),
                                        F.count("annual_premium").alias("__n"))
     st = g.groupBy("state").agg(F.sum("__sum").alias("__ssum"), F.sum("__n").alias("__sn"))
-    total = g.agg(F.sum("__sum").alias("__tsum"), F.sum("__n").alias("__tn")).withColumn("__k", F.lit(1))
-    out = (g.join(st, g["state"].eqNullSafe(st["state"]), "left").drop(st["state"])
-           .withColumn("__k", F.lit(1)).join(F.broadcast(total), "__k", "left"))
+    # The overall mean is one value: a scalar subquery, evaluated once and inlined.
+    overall = g.agg(F.try_divide(F.sum("__sum").cast("double"), F.sum("__n").cast("double"))).scalar()
+    out = g.join(st, g["state"].eqNullSafe(st["state"]), "left").drop(st["state"])
 
     def mean(s, n):
         return F.try_divide(F.col(s).cast("double"), F.col(n).cast("double"))
@@ -80,7 +80,7 @@ def city_premium_benchmark_table(policies: DataFrame, addresses: DataFrame) -> D
         "state", "city", "policies",
         mean("__sum", "__n").alias("avg_premium"),
         mean("__ssum", "__sn").alias("state_avg_premium"),
-        mean("__tsum", "__tn").alias("overall_avg_premium"),
+        overall.alias("overall_avg_premium"),
     ).withColumns({
         "gap_to_state": F.col("avg_premium") - F.col("state_avg_premium"),
         "gap_to_overall": F.col("avg_premium") - F.col("overall_avg_premium"),
