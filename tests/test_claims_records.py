@@ -95,3 +95,7 @@ def test_duplicate_flag_only_within_a_load(spark, sf0001):
         "_loaded_at", "claim_id").count()
     assert firsts.filter("count > 1").count() == 0
     assert s.filter("is_duplicate and (claim_id is null or claim_id = '')").count() == 0
+
+
+def test_records_and_quarantine_match_brute_force_at_larger_scale(spark, sf001):
+    check_against_brute_force(spark, sf001)

@@ -47,14 +47,23 @@ def with_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def load_claim_records(lines: DataFrame, line_col: str = "line", keep_line: bool = False) -> DataFrame:
     """Records of the loadable lines: ``raw_data variant`` plus lineage and
-    ``_element_index`` (0-based position in the line's array). ``keep_line`` also
-    keeps the source text as ``__line`` for ``flatten_claims``."""
+    ``_element_index`` (0-based position in the line's array). ``keep_line`` also keeps
+    each record's own source text as ``__line`` for ``flatten_claims``: the line for an
+    object line, the element's JSON text for an array line (only those are re-read)."""
     lineage = [c for c in lines.columns if c != line_col]
     r = with_records(lines, line_col).filter(F.col("__records").isNotNull())
-    extra = [F.col(line_col).alias("__line")] if keep_line else []
-    out = r.select(F.posexplode("__records").alias("_element_index", "raw_data"), *lineage, *extra)
-    return out.select("raw_data", "_source_file", "_row_number", F.col("_element_index").cast("int"), "_loaded_at",
-                      *(["__line"] if keep_line else []))
+    if not keep_line:
+        out = r.select(F.posexplode("__records").alias("_element_index", "raw_data"), *lineage)
+        return out.select("raw_data", "_source_file", "_row_number", F.col("_element_index").cast("int"),
+                          "_loaded_at")
+    line = F.col(line_col)
+    is_array = F.substring(F.regexp_replace(line, r"\A\s+", ""), 1, 1) == F.lit("[")
+    texts = F.when(is_array, F.from_json(line, "array<string>")).otherwise(F.array(line))
+    texts = F.coalesce(texts, F.array_repeat(line, F.size("__records")))
+    zipped = F.arrays_zip(F.col("__records").alias("v"), texts.alias("t"))
+    out = r.select(F.posexplode(zipped).alias("_element_index", "__rec"), *lineage)
+    return out.select(F.col("__rec.v").alias("raw_data"), "_source_file", "_row_number",
+                      F.col("_element_index").cast("int"), "_loaded_at", F.col("__rec.t").alias("__line"))
 
 
 def quarantine_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
