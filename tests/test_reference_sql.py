@@ -86,3 +86,14 @@ def test_curated_policies_match_reference_sql(spark, sf001):
     from tidewater.plans import curated
     df = curated.curate_policies(spark, sf001).drop("_created_at", "_updated_at")
     assert_same(df, duck(sf001), with_validated(kpi.CURATED_POLICIES_SQL))
+
+
+@pytest.mark.parametrize("role,job", [("ANALYST_ROLE", "policies_full_as_analyst"),
+                                      ("REGION_AGENT_CENTRAL", "policies_full_as_region_agent")])
+def test_governed_views_match_reference_sql(spark, sf001, role, job):
+    from tidewater.plans import curated, governance
+
+    sql = (f"WITH validated_policies AS ({validated.VALIDATED_POLICIES_SQL}), "
+           f"curated_policies AS ({kpi.CURATED_POLICIES_SQL}), policies_full AS ({curated.POLICIES_FULL_SQL}) "
+           + governance.governed_policies_full_sql(role))
+    assert_same(getattr(governance, job)(spark, sf001), duck(sf001), sql)

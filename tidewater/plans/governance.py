@@ -204,3 +204,22 @@ def agent_contact_quality_as_analyst(spark: SparkSession, data_dir: str) -> Data
     return agent_contact_quality_as_role(spark, data_dir, "ANALYST_ROLE")
 
 
+
+
+def governed_policies_full_sql(role: str) -> str:
+    """Reference SQL (DuckDB) for the flat policy view as ``role`` sees it, over a
+    ``policies_full`` view and the region mapping."""
+    masked = "" if role == UNMASKED_ROLE else """
+      CASE WHEN ssn IS NULL OR ssn = '' THEN NULL ELSE 'XXX-XX-' || right(trim(ssn), 4) END AS ssn,
+      CASE WHEN email IS NULL THEN NULL ELSE '****' END AS email,
+      CASE WHEN phone IS NULL THEN NULL ELSE '****' END AS phone,"""
+    cols = ("policy_number, customer_id, first_name, last_name, customer_full_name, {pii} marital_status, address, "
+            "city, state, zip, policy_type, effective_date, expiration_date, annual_premium, payment_frequency, "
+            "renewal_flag, policy_status, policy_term_days, premium_per_month, is_active, agent_id, agency_name, "
+            "agency_region")
+    pii = masked if masked else "ssn, email, phone,"
+    return f"""
+SELECT {cols.format(pii=pii)} FROM policies_full
+WHERE EXISTS (SELECT 1 FROM region_access r WHERE r.role_name = '{role}'
+              AND (r.allowed_region = 'ALL' OR r.allowed_region = policies_full.agency_region))
+"""

@@ -266,3 +266,33 @@ SELECT g.state, g.city, CAST(g.n AS BIGINT) AS policies, CAST(g.s AS DOUBLE) / g
   CAST(g.s AS DOUBLE) / g.n - CAST(tot.oa AS DOUBLE) AS gap_to_overall
 FROM g LEFT JOIN st ON g.state IS NOT DISTINCT FROM st.state, tot
 """
+
+# Over ``validated_policies`` and ``validated_claims`` views.
+POLICY_CLAIM_MATCHING_SQL = r"""
+WITH m AS (SELECT count(*) AS claims,
+                  count(*) FILTER (WHERE policy_number IN (SELECT policy_number FROM validated_policies)) AS matched
+           FROM validated_claims)
+SELECT CAST(claims AS BIGINT) AS claims, CAST(matched AS BIGINT) AS matched, CAST(claims - matched AS BIGINT)
+  AS unmatched,
+  CASE WHEN claims = 0 THEN NULL
+       ELSE CAST(CAST((matched * 20000 + claims) // (2 * claims) AS DECIMAL(20,0)) * CAST(0.01 AS DECIMAL(3,2))
+                 AS DECIMAL(5,2)) END AS match_pct
+FROM m
+"""
+
+POLICY_ONLY_CLAIM_ONLY_SQL = r"""
+SELECT 'POLICY_ONLY' AS side, policy_number AS record_id FROM validated_policies
+WHERE policy_number NOT IN (SELECT policy_number FROM validated_claims WHERE policy_number IS NOT NULL)
+UNION ALL
+SELECT 'CLAIM_ONLY', claim_id FROM validated_claims
+WHERE policy_number NOT IN (SELECT policy_number FROM validated_policies)
+"""
+
+TOP_CITIES_CLAIM_SEVERITY_SQL = r"""
+WITH g AS (SELECT state, city, count(*) AS claims, sum(total_paid) AS total_paid
+           FROM validated_claims WHERE is_valid_record GROUP BY state, city),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY state ORDER BY total_paid DESC) AS INTEGER) AS rank_in_state FROM g)
+SELECT state, city, CAST(claims AS BIGINT) AS claims, CAST(total_paid AS DECIMAL(24,2)) AS total_paid,
+  CAST(total_paid AS DOUBLE) / claims AS avg_paid, rank_in_state
+FROM r WHERE rank_in_state <= 3
+"""
