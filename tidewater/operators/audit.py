@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidewater import session
 
@@ -18,23 +18,31 @@ def new_log_id(step: int) -> int:
     return ((uuid.uuid4().int >> 73) << 8) | (step & 0xFF)
 
 
-def write_audited(df: DataFrame, path: str, target: str, operation: str, audit_path: str,
-                  executed_by: str, executed_role: str, step: int) -> int | None:
-    """Overwrite ``path`` with ``df`` and append one audit entry. Rows written are
+def write_and_count(df: DataFrame, path: str) -> tuple[int | None, str, str | None]:
+    """Overwrite ``path`` with ``df``; ``(rows written, status, error)``. Rows are
     counted from the Parquet footers of the written files (no data scan)."""
-    spark = df.sparkSession
-    rows, status, error = None, "SUCCESS", None
     try:
         df.write.mode("overwrite").parquet(path)
-        rows = spark.read.parquet(path).count()
+        return df.sparkSession.read.parquet(path).count(), "SUCCESS", None
     except Exception as exc:  # the failure itself is what the audit entry records
-        status, error = "FAILED", str(exc)[:2000]
+        return None, "FAILED", str(exc)[:2000]
+
+
+def append_entry(spark: SparkSession, audit_path: str, step: int, operation: str, target: str,
+                 outcome: tuple[int | None, str, str | None], executed_by: str, executed_role: str) -> None:
+    """Append one audit entry. Appends to the audit folder must not run concurrently."""
+    rows, status, error = outcome
     entry = spark.createDataFrame(
         [(new_log_id(step), operation, target, rows, status, error, executed_by, executed_role)],
         "log_id bigint, operation string, target_table string, rows_affected bigint, status string, "
         "error_message string, executed_by string, executed_role string",
     ).withColumn("executed_at", session.ts_literal(session.run_timestamp()))
     entry.write.mode("append").parquet(audit_path)
-    if status != "SUCCESS":
-        return None
-    return rows
+
+
+def write_audited(df: DataFrame, path: str, target: str, operation: str, audit_path: str,
+                  executed_by: str, executed_role: str, step: int) -> int | None:
+    """Overwrite ``path`` with ``df`` and append one audit entry; rows written or None."""
+    outcome = write_and_count(df, path)
+    append_entry(df.sparkSession, audit_path, step, operation, target, outcome, executed_by, executed_role)
+    return outcome[0]

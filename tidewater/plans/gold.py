@@ -169,7 +169,9 @@ def write_full_build(spark: SparkSession, silver_policies: DataFrame, silver_cla
                      executed_by: str, executed_role: str, now: str | None = None) -> str:
     """Write the five gold tables under ``out_root`` and append one audit entry per
     table to ``out_root/audit_log``. Returns the audit path."""
-    from tidewater.operators.audit import write_audited
+    from concurrent.futures import ThreadPoolExecutor, as_completed
+
+    from tidewater.operators.audit import append_entry, write_and_count
 
     now = now or session.run_timestamp()
     audit_path = f"{out_root}/audit_log"
@@ -181,9 +183,15 @@ def write_full_build(spark: SparkSession, silver_policies: DataFrame, silver_cla
     sc = spark.read.parquet(f"{out_root}/silver_claims")
     built = [(e, build_entity(e, sp, now)) for e in POLICY_ENTITIES]
     built.append((CLAIMS, build_entity(CLAIMS, sc, now)))
-    for step, (entity, df) in enumerate(built, start=1):
-        write_audited(df, f"{out_root}/{entity.name}", entity.name, "FULL_BUILD", audit_path,
-                      executed_by, executed_role, step)
+    # The five tables are independent: their writes run as concurrent Spark jobs, and
+    # each audit entry is appended by this thread as its write finishes.
+    with ThreadPoolExecutor(max_workers=len(built)) as pool:
+        futures = {pool.submit(write_and_count, df, f"{out_root}/{entity.name}"): (step, entity)
+                   for step, (entity, df) in enumerate(built, start=1)}
+        for fut in as_completed(futures):
+            step, entity = futures[fut]
+            append_entry(spark, audit_path, step, "FULL_BUILD", entity.name, fut.result(),
+                         executed_by, executed_role)
     return audit_path
 
 
