@@ -95,6 +95,9 @@ def test_curated_refresh_does_not_depend_on_batching(spark, sf0001, work):
     many = refresh_curated_stream(spark, stage, StreamRun(os.path.join(work, "many")), max_files=1)
     drop = ["_created_at", "_updated_at"]
     assert multiset(many["curated_policies"].current(), drop) == multiset(one, drop)
+    whole = refresh_curated_stream(spark, stage, StreamRun(os.path.join(work, "whole")))
+    for name in ("curated_customers", "curated_addresses", "curated_agents"):
+        assert multiset(many[name].current(), drop) == multiset(whole[name].current(), drop)
     rebuilt = curated.CuratedBuild(spark, sf0001).policies()
     newest_valid = rebuilt.select("policy_number")
     kept = many["curated_policies"].current().join(newest_valid, "policy_number", "left_semi")

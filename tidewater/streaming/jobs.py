@@ -208,8 +208,9 @@ def refresh_curated_stream(spark: SparkSession, source: str, run: StreamRun, tri
 
     A micro-batch may hold several loads; they are applied in load order without a
     loop: the validated row of a key is its newest load's version (first load time and
-    line kept), and the curated policy is the newest load version that was valid, so
-    a newer invalid version leaves the older curated row in place.
+    line kept), the curated policy is the newest load version that was valid (a newer
+    invalid version leaves the older curated row in place), and a curated customer,
+    address or agent comes from the newest load holding a valid row for it.
     """
     schema = spark.read.parquet(source).schema
     empty_raw = spark.createDataFrame([], schema)
@@ -242,9 +243,12 @@ def refresh_curated_stream(spark: SparkSession, source: str, run: StreamRun, tri
             validated.write(upsert(validated.before(batch_id), newest.select(*validated.before(batch_id).columns),
                                    ["policy_number"], keep_on_update=["_loaded_at", "_row_number"]), batch_id)
             valid_latest = latest_per_key(CUR.valid_only(versions), ["policy_number"], ["_loaded_at"])
+            # Applied load by load, an entity ends up with its pick from the newest load
+            # holding a valid row for it: order by load time first, then the usual order.
+            by_load = CUR.valid_only(versions).withColumn("_validated_at", F.col("_loaded_at"))
             ts = session.ts_literal(now)
             for name, build in builders.items():
-                fresh = build(valid_latest, now)
+                fresh = build(valid_latest if name == "curated_policies" else by_load, now)
                 merged = upsert(targets[name].before(batch_id), fresh, [keys[name]],
                                 on_update={"_updated_at": ts}, keep_on_update=["_created_at"])
                 targets[name].write(merged, batch_id)
