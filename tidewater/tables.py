@@ -35,8 +35,12 @@ def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
     group would otherwise run in one task. A table of many files or row groups already
     scans in parallel and is returned unchanged, with no shuffle added.
     """
-    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local context (remote clients) plan as is
+        return df
+    if splits >= target:
         return df
     return df.repartition(target)
 
