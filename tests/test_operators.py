@@ -84,3 +84,20 @@ def test_insert_defaults_and_report_order(spark):
     shaped = append_with_defaults(df, ["cnt", "status", "value"], {"status": F.lit("SUCCESS")})
     assert shaped.columns == ["cnt", "status", "value"]
     assert {r["status"] for r in shaped.collect()} == {"SUCCESS"}
+
+
+def test_key_matching_joins(spark):
+    from tidewater.operators.joins import flag_exists, matched_rows, orphan_rows, rows_in, unmatched_rows
+
+    child = spark.createDataFrame([("c1", "p1"), ("c2", "p9"), ("c3", None), ("c4", ""), ("c5", "p1")],
+                                  "id string, p string")
+    parent = spark.createDataFrame([("p1",), ("p1",), (None,)], "p string")
+    def ids(df):
+        return sorted(r["id"] for r in df.collect())
+
+    assert ids(matched_rows(child, parent, "p")) == ["c1", "c5"]
+    assert ids(unmatched_rows(child, parent, "p")) == ["c2", "c3", "c4"]
+    assert ids(orphan_rows(child, parent, "p")) == ["c2"]
+    assert ids(rows_in(child, parent, "p")) == ["c1", "c5"]
+    flags = {r["id"]: r["hit"] for r in flag_exists(child, parent, "p", "hit").collect()}
+    assert flags == {"c1": True, "c2": False, "c3": False, "c4": False, "c5": True}

@@ -84,9 +84,9 @@ def test_validators(spark):
 
 def test_error_codes_skip_unknown_rules(spark):
     df = spark.createDataFrame([(True, False), (None, False), (True, True), (None, None)], "a boolean, b boolean")
-    codes = [r[0] for r in df.select(V.error_codes([("A", F.col("a")), ("B", F.col("b"))])).collect()]
+    codes = [r[0] for r in df.select(V.validation_errors([("A", F.col("a")), ("B", F.col("b"))])).collect()]
     assert codes == ["B", "B", "", ""]
-    rec = [r[0] for r in df.select(V.all_of([F.col("a"), F.col("b")])).collect()]
+    rec = [r[0] for r in df.select(V.is_valid_record([F.col("a"), F.col("b")])).collect()]
     assert rec == [False, False, True, None]
 
 
@@ -114,3 +114,16 @@ def test_derived_measures(spark):
 ])
 def test_masks(spark, fn, vals, want):
     assert one(spark, vals, fn("v")) == want
+
+
+def test_role_masks(spark):
+    df = spark.createDataFrame([("123-45-6789", "jane@example.com", "+91 98540 39559", True),
+                                ("123-45-6789", "joe@example.com", "+91 98540 39559", False)],
+                               "ssn string, email string, phone string, own boolean")
+    own = F.col("own")
+    cust = df.select(M.mask_ssn_by_role("ssn", "CUSTOMER"), M.mask_email_by_role("email", own, "CUSTOMER"),
+                     M.mask_phone_by_role("phone", own, "CUSTOMER")).collect()
+    assert tuple(cust[0]) == ("***-**-****", "jane@example.com", "+91 98540 39559")
+    assert tuple(cust[1]) == ("***-**-****", "j****@example.com", "**********")
+    mgr = df.select(M.mask_ssn_by_role("ssn", "MANAGER"), M.mask_email_by_role("email", own, "MANAGER")).collect()
+    assert tuple(mgr[1]) == ("123-45-6789", "joe@example.com")

@@ -69,12 +69,12 @@ def valid_claim_amounts(paid: str | Column, incurred: str | Column) -> Column:
     return (paid <= incurred) & (incurred >= 0) & (paid >= 0)
 
 
-def all_of(flags: list[Column]) -> Column:
+def is_valid_record(flags: list[Column]) -> Column:
     """Three-valued AND."""
     return reduce(lambda a, b: a & b, flags)
 
 
-def error_codes(rules: list[tuple[str, Column]], sep: str = "|") -> Column:
+def validation_errors(rules: list[tuple[str, Column]], sep: str = "|") -> Column:
     """Codes of the rules that are false (not NULL), joined in order; '' if none."""
     return F.concat_ws(sep, *[F.when(~ok, F.lit(code)) for code, ok in rules])
 

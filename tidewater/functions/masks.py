@@ -56,3 +56,45 @@ def hidden(c: str | Column) -> Column:
 def ssn_partial(c: str | Column) -> Column:
     """NULL or '' -> NULL, else 'XXX-XX-' + last four of the trimmed value."""
     return mask_ssn(c)
+
+
+# Masks of a role over a value; ``own`` says whether the row belongs to the viewer.
+CUSTOMER_PHONE_MASK = "**********"
+
+
+def mask_ssn_by_role(c: str | Column, role: str | None) -> Column:
+    """Manager: clear. Agent: last four. Customer: every digit hidden, even their own."""
+    c = col(c)
+    if role == "MANAGER":
+        return c
+    if role == "AGENT":
+        return ssn_last_four(c)
+    if role == "CUSTOMER":
+        return ssn_hidden(c)
+    return hidden(c)
+
+
+def mask_email_by_role(c: str | Column, own: Column, role: str | None) -> Column:
+    """Manager: clear. Agent: first character and domain. Customer: own clear, others
+    as an agent sees them."""
+    c = col(c)
+    if role == "MANAGER":
+        return c
+    if role == "AGENT":
+        return email_first_char(c)
+    if role == "CUSTOMER":
+        return F.when(own, c).otherwise(email_first_char(c))
+    return hidden(c)
+
+
+def mask_phone_by_role(c: str | Column, own: Column, role: str | None) -> Column:
+    """Manager: clear. Agent: country code and last group. Customer: own clear, others
+    fully hidden."""
+    c = col(c)
+    if role == "MANAGER":
+        return c
+    if role == "AGENT":
+        return phone_last_group(c)
+    if role == "CUSTOMER":
+        return F.when(own | c.isNull(), c).otherwise(F.lit(CUSTOMER_PHONE_MASK))
+    return hidden(c)

@@ -111,3 +111,64 @@ def premium_flag(c: str | Column) -> Column:
 def to_money(c: str | Column, precision: int = 12, scale: int = 2) -> Column:
     """A double rounded half-up to cents; NULL when it does not fit."""
     return col(c).try_cast(f"decimal({precision},{scale})")
+
+
+# ---- data-quality flags of the repair profile (never NULL) ---------------------------------
+
+def is_zip_valid(c: str | Column, width: int = 6) -> Column:
+    """The repaired postal code is ``width`` digits; blank is false."""
+    return is_postal_code_valid(repair_postal_code(c, width), width)
+
+
+def is_premium_valid(c: str | Column) -> Column:
+    return premium_flag(c)
+
+
+def is_email_valid(c: str | Column, domain: str = "example.com") -> Column:
+    return email_repairable_or_valid(c, domain)
+
+
+def is_ssn_valid(c: str | Column) -> Column:
+    """Trimmed value is ddd-dd-dddd or nine bare digits."""
+    return F.coalesce(matches(trimmed(c), "[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{9}"), F.lit(False))
+
+
+def is_phone_valid(c: str | Column) -> Column:
+    """Not blank; no format check."""
+    return ~is_blank(c)
+
+
+def has_policy_link(c: str | Column) -> Column:
+    """A policy number is present (no lookup)."""
+    return ~is_blank(c)
+
+
+def is_paid_negative(paid: str | Column) -> Column:
+    """The signed paid amount parses below zero."""
+    return F.coalesce(parse_amount(paid) < 0, F.lit(False))
+
+
+def is_overpaid(paid: str | Column, incurred: str | Column) -> Column:
+    """Both amounts parse and the signed paid amount exceeds the incurred one."""
+    return F.coalesce(parse_amount(paid) > parse_amount(incurred), F.lit(False))
+
+
+def parse_yes_no(c: str | Column) -> Column:
+    """Y / YES true, N / NO false in any case after trimming; anything else NULL."""
+    u = F.upper(trimmed(c))
+    return F.when(u.isin("Y", "YES"), F.lit(True)).when(u.isin("N", "NO"), F.lit(False))
+
+
+def trim_columns(df, cols: list[str]):
+    """Strip outer spaces of ``cols``; a blank stays ''."""
+    return df.withColumns({c: trimmed(c) for c in cols})
+
+
+def normalize_case(df, upper: list[str] = (), lower: list[str] = (), title: list[str] = ()):
+    """Upper-case codes, lower-case channels, title-case words, each after trimming."""
+    from tidewater.functions.text import title_words
+
+    cols = {c: F.upper(trimmed(c)) for c in upper}
+    cols.update({c: F.lower(trimmed(c)) for c in lower})
+    cols.update({c: title_words(trimmed(c)) for c in title})
+    return df.withColumns(cols)

@@ -40,7 +40,7 @@ def value_frequencies(df: DataFrame, exprs: list[tuple[str, Column]]) -> DataFra
             .groupBy("check_name", "value").agg(F.count(F.lit(1)).alias("cnt")))
 
 
-def top_values(df: DataFrame, value: str | Column, where: Column, k: int, name: str) -> DataFrame:
+def top_bad_values(df: DataFrame, value: str | Column, where: Column, k: int, name: str) -> DataFrame:
     """The ``k`` most frequent values among rows matching ``where``; ties by value
     ascending. ``rank_no`` numbers them 1..k."""
     v = F.col(value) if isinstance(value, str) else value
@@ -72,3 +72,15 @@ def sort_report(df: DataFrame, count: str = "cnt", value: str | None = None) ->
     """Order a report by count, largest first, then by value."""
     order = [F.col(count).desc()] + ([F.col(value).asc_nulls_first()] if value else [])
     return df.orderBy(*order)
+
+
+def distinct_rows(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``SELECT DISTINCT`` over entity columns."""
+    return df.select(*cols).distinct()
+
+
+def sample_rows(df: DataFrame, where: Column, n: int, order: list[str]) -> DataFrame:
+    """A small peek of ``n`` matching rows, ordered by ``order`` so it is repeatable."""
+    return df.filter(where).orderBy(*order).limit(n)
+
+

@@ -92,15 +92,13 @@ def visible_agents(agents: DataFrame, p: Principal) -> DataFrame:
     return agents.filter(F.col("agent_id") == F.lit(p.mapped_id))
 
 
-def mask_contacts(df: DataFrame, p: Principal) -> DataFrame:
+def mask_contacts(df: DataFrame, p: Principal, owner: str = "customer_id") -> DataFrame:
     """Masks of the user-facing views: managers clear, agents partial, customers see
     their own contact details and no national id digits."""
-    if p.role == "AGENT":
-        return df.withColumns({"ssn": M.ssn_last_four("ssn"), "email": M.email_first_char("email"),
-                               "phone": M.phone_last_group("phone")})
-    if p.role == "CUSTOMER":
-        return df.withColumn("ssn", M.ssn_hidden("ssn"))
-    return df
+    own = F.col(owner) == F.lit(p.mapped_id) if p.mapped_id is not None else F.lit(False)
+    return df.withColumns({"ssn": M.mask_ssn_by_role("ssn", p.role),
+                           "email": M.mask_email_by_role("email", own, p.role),
+                           "phone": M.mask_phone_by_role("phone", own, p.role)})
 
 
 # ---- role and region governed views -----------------------------------------------------

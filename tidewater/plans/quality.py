@@ -15,6 +15,7 @@ from tidewater import tables
 from tidewater.functions.repair import parse_amount
 from tidewater.functions.text import is_blank, matches, trimmed
 from tidewater.operators import quality as Q
+from tidewater.operators.joins import matched_rows, orphan_rows, unmatched_rows
 from tidewater.plans import gold, silver
 from tidewater.plans.curated import CuratedBuild
 
@@ -84,8 +85,7 @@ def raw_claim_row_checks() -> list[tuple[str, Column]]:
 
 def orphan_claim_rows(claims: DataFrame, policy_keys: DataFrame, key: str = "policy_number") -> DataFrame:
     """Claims naming a policy (not blank) that no policy row carries, compared exactly."""
-    named = claims.filter(~is_blank(key))
-    return named.join(policy_keys.select(key).filter(F.col(key).isNotNull()).distinct(), key, "left_anti")
+    return orphan_rows(claims, policy_keys, key)
 
 
 def raw_claim_check_counts_table(flat: DataFrame, raw_policies: DataFrame) -> DataFrame:
@@ -106,18 +106,18 @@ def policy_value_frequencies_table(raw: DataFrame) -> DataFrame:
 
 
 def top_bad_postal_codes_table(raw: DataFrame, k: int = 20) -> DataFrame:
-    return Q.top_values(raw, "zip", _not_matching("zip", "[0-9]{6}"), k, "zip")
+    return Q.top_bad_values(raw, "zip", _not_matching("zip", "[0-9]{6}"), k, "zip")
 
 
 def top_bad_ssns_table(raw: DataFrame, k: int = 10) -> DataFrame:
-    return Q.top_values(raw, "ssn", _not_matching("ssn", DASHED_SSN), k, "ssn")
+    return Q.top_bad_values(raw, "ssn", _not_matching("ssn", DASHED_SSN), k, "ssn")
 
 
 def sample_invalid_ssn_rows_table(silver_policies: DataFrame, n: int = 5) -> DataFrame:
     """A small peek (``n`` rows) at silver rows whose SSN is still invalid."""
-    bad = silver_policies.filter(~F.col("is_ssn_valid")).select(
-        "policy_number", "ssn", "_source_file", "_row_number", "_loaded_at").distinct()
-    return bad.orderBy("_source_file", "_loaded_at", "_row_number").limit(n)
+    bad = Q.distinct_rows(silver_policies.filter(~F.col("is_ssn_valid")),
+                          ["policy_number", "ssn", "_source_file", "_row_number", "_loaded_at"])
+    return Q.sample_rows(bad, F.lit(True), n, ["_source_file", "_loaded_at", "_row_number"])
 
 
 def _counts(df: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
@@ -129,7 +129,7 @@ def _frequencies(df: DataFrame, exprs: list[tuple[str, Column]]) -> DataFrame:
 
 
 def _samples(df: DataFrame, name: str, value: str, where: Column, k: int) -> DataFrame:
-    t = Q.top_values(df, value, where, k, "value").withColumn("check_name", F.lit(name))
+    t = Q.top_bad_values(df, value, where, k, "value").withColumn("check_name", F.lit(name))
     return Q.as_report(t, "sample", F.col("value"))
 
 
@@ -260,16 +260,6 @@ GOLD_CLAIM_VIEW = ["claim_id", "policy_number", "customer_id", "claim_type", "in
                    "status", "report_channel", "total_incurred", "total_paid"]
 
 
-def matched_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows whose key equals a parent key (NULL keys never match)."""
-    return child.join(parent.select(key).distinct(), key, "left_semi")
-
-
-def unmatched_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows with no parent, NULL keys included."""
-    return child.join(parent.select(key).distinct(), key, "left_anti")
-
-
 class GoldBuild:
     """Silver and gold tables of one data folder, built lazily from the raw tables."""
 
@@ -384,8 +374,8 @@ def agent_claims(spark: SparkSession, data_dir: str, agent_id: str = "AGT00042")
 
 def distinct_agent_rows_table(silver_policies: DataFrame) -> DataFrame:
     """Distinct (agent, agency name, region) descriptions and how many each agent has."""
-    d = silver_policies.filter(~(F.col("agent_id").isNull() | (F.col("agent_id") == ""))).select(
-        "agent_id", "agency_name", "agency_region").distinct()
+    d = Q.distinct_rows(silver_policies.filter(~(F.col("agent_id").isNull() | (F.col("agent_id") == ""))),
+                        ["agent_id", "agency_name", "agency_region"])
     versions = d.groupBy("agent_id").agg(F.count(F.lit(1)).alias("versions"))
     return d.join(versions, "agent_id", "left")
 

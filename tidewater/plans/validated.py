@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tidewater import session, tables
 from tidewater.functions import checks as V
-from tidewater.functions.repair import parse_date_strict, parse_decimal, parse_timestamp
+from tidewater.functions.repair import parse_date_strict, parse_decimal, parse_timestamp, parse_yes_no
 from tidewater.functions.text import title_words, trimmed
 from tidewater.operators.dedup import latest_per_key
+from tidewater.operators.joins import flag_exists
 from tidewater.sources.ndjson import load_claim_records
 from tidewater.functions.jsontext import field_text
 
@@ -55,8 +56,8 @@ def with_policy_flags(raw: DataFrame) -> DataFrame:
     """Adds the six flags, ``is_valid_record`` and ``validation_errors``."""
     flagged = raw.withColumns(policy_rule_flags())
     return flagged.withColumns({
-        "is_valid_record": V.all_of([F.col(f) for f in POLICY_FLAGS]),
-        "validation_errors": V.error_codes(list(zip(POLICY_CODES, [F.col(f) for f in POLICY_FLAGS]))),
+        "is_valid_record": V.is_valid_record([F.col(f) for f in POLICY_FLAGS]),
+        "validation_errors": V.validation_errors(list(zip(POLICY_CODES, [F.col(f) for f in POLICY_FLAGS]))),
     })
 
 
@@ -66,11 +67,6 @@ def policy_validation_flags(raw: DataFrame) -> DataFrame:
                                          "_source_file", "_row_number", "_loaded_at")
 
 
-def renewal_boolean(c: str | Column) -> Column:
-    u = F.upper(trimmed(c))
-    return F.when(u.isin("Y", "YES"), F.lit(True)).when(u.isin("N", "NO"), F.lit(False))
-
-
 def standardise_policies(latest: DataFrame, now: str) -> DataFrame:
     t = trimmed
     cols = {
@@ -90,7 +86,7 @@ def standardise_policies(latest: DataFrame, now: str) -> DataFrame:
         "expiration_date": parse_date_strict("expiration_date"),
         "annual_premium": parse_decimal("annual_premium", 12, 2),
         "payment_frequency": F.upper(t("payment_frequency")),
-        "renewal_flag": renewal_boolean("renewal_flag"),
+        "renewal_flag": parse_yes_no("renewal_flag"),
         "policy_status": F.upper(t("policy_status")),
         "marital_status": title_words(t("marital_status")),
         "agent_id": t("agent_id"),
@@ -155,16 +151,15 @@ def validate_claims_split(records: DataFrame, validated_policies: DataFrame,
         incurred.alias("total_incurred"), paid.alias("total_paid"),
         "_loaded_at", "_source_file", "_row_number", "_element_index",
     )
-    keys = validated_policies.select(F.col("policy_number").alias("__pk")).distinct()
-    joined = typed.join(keys, typed["policy_number"] == keys["__pk"], "left")
+    joined = flag_exists(typed, validated_policies, "policy_number", "__match")
     dates_ok = V.valid_claim_dates("incident_date", "fnol_datetime")
     amounts_ok = V.valid_claim_amounts("total_paid", "total_incurred")
     out = joined.withColumns({
         "is_valid_dates": dates_ok,
         "is_valid_amounts": amounts_ok,
-        "has_matching_policy": F.col("__pk").isNotNull(),
+        "has_matching_policy": F.col("__match"),
         "is_valid_record": dates_ok & amounts_ok,
-        "validation_errors": V.error_codes([
+        "validation_errors": V.validation_errors([
             ("INVALID_DATES", dates_ok),
             ("PAID_EXCEEDS_INCURRED", F.col("total_paid") <= F.col("total_incurred")),
             ("NEGATIVE_INCURRED", F.col("total_incurred") >= 0),
