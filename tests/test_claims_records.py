@@ -99,3 +99,22 @@ def test_duplicate_flag_only_within_a_load(spark, sf0001):
 
 def test_records_and_quarantine_match_brute_force_at_larger_scale(spark, sf001):
     check_against_brute_force(spark, sf001)
+
+
+def test_load_history_matches_brute_force(spark, sf0001):
+    from collections import defaultdict
+
+    from tidewater.plans import landing
+
+    seen, loaded = defaultdict(int), defaultdict(int)
+    for line, src, row, at in (tuple(r) for r in tables.claim_lines(spark, sf0001).collect()):
+        seen[(src, at)] += 1
+        loaded[(src, at)] += strict_records(line) is not None
+    want = {}
+    for k, n in seen.items():
+        failed = n - loaded[k]
+        if failed > 0:
+            want[k] = (n, loaded[k], failed, "LOAD_FAILED" if loaded[k] == 0 else "PARTIALLY_LOADED")
+    got = {(r["file_path"], r["loaded_at"]): (r["lines_seen"], r["lines_loaded"], r["lines_failed"], r["status"])
+           for r in landing.load_history_report(spark, sf0001).collect()}
+    assert got == want
