@@ -100,19 +100,4 @@ def test_governed_views_match_reference_sql(spark, sf001, role, job):
 
 
 def test_policy_change_feed_matches_reference_sql(spark, sf001):
-    con = duck(sf001)
-    con.execute("CREATE VIEW master_rows AS SELECT * FROM policy_rows WHERE _source_file LIKE '%/master/%'")
-    con.execute(f"CREATE VIEW after_v AS {validated.VALIDATED_POLICIES_SQL}")
-    con.execute("CREATE VIEW before_v AS " + validated.VALIDATED_POLICIES_SQL.replace("FROM policy_rows",
-                                                                                      "FROM master_rows"))
-    cols = [c for c in validated.VALIDATED_POLICY_COLUMNS
-            if c not in ("policy_number", "_validated_at", "_loaded_at", "_row_number", "_source_file")]
-    differs = " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in cols)
-    sql = f"""
-    SELECT coalesce(a.policy_number, b.policy_number) AS policy_number,
-      CASE WHEN b.policy_number IS NULL THEN 'INSERT' WHEN a.policy_number IS NULL THEN 'DELETE'
-           ELSE 'UPDATE' END AS change_type
-    FROM after_v a FULL OUTER JOIN before_v b ON a.policy_number = b.policy_number
-    WHERE a.policy_number IS NULL OR b.policy_number IS NULL OR {differs}
-    """
-    assert_same(validated.policy_change_feed(spark, sf001), con, sql)
+    assert_same(validated.policy_change_feed(spark, sf001), duck(sf001), validated.POLICY_CHANGE_FEED_SQL)

@@ -303,3 +303,24 @@ SELECT t.*, incident_date <= CAST(fnol_datetime AS DATE) AS is_valid_dates,
                  CASE WHEN NOT (total_paid >= 0) THEN 'NEGATIVE_PAID' END) AS validation_errors
 FROM t
 """
+
+
+def _change_feed_sql() -> str:
+    cols = [c for c in VALIDATED_POLICY_COLUMNS
+            if c not in ("policy_number", "_validated_at", "_loaded_at", "_row_number", "_source_file")]
+    differs = " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in cols)
+    before = VALIDATED_POLICIES_SQL.replace("FROM policy_rows", "FROM master_rows")
+    return f"""
+WITH master_rows AS (SELECT * FROM policy_rows WHERE _source_file LIKE '%/master/%'),
+after_v AS ({VALIDATED_POLICIES_SQL}), before_v AS ({before})
+SELECT coalesce(a.policy_number, b.policy_number) AS policy_number,
+  CASE WHEN b.policy_number IS NULL THEN 'INSERT' WHEN a.policy_number IS NULL THEN 'DELETE'
+       ELSE 'UPDATE' END AS change_type
+FROM after_v a FULL OUTER JOIN before_v b ON a.policy_number = b.policy_number
+WHERE a.policy_number IS NULL OR b.policy_number IS NULL OR {differs}
+"""
+
+
+# Reference SQL (DuckDB) for the change feed between the master-load and current
+# validated policies.
+POLICY_CHANGE_FEED_SQL = _change_feed_sql()
