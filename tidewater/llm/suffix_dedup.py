@@ -297,6 +297,11 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
     return joined.mapInArrow(cut, schema)
 
 
+def readable(kept_bytes: str) -> F.Column:
+    """Text of the remaining bytes, without characters that a cut went through."""
+    return F.pandas_udf(lambda column: column.map(lambda b: None if b is None else b.decode("utf-8", "ignore")), "string")(kept_bytes)
+
+
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once repeated passages are removed, as sizes and a digest."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
