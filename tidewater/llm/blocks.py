@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 1 << 24
-PACK_BYTES = 1 << 25
+BLOCK_BYTES = 1 << 23
+PACK_BYTES = 1 << 24
 
 
 def pack_numbers(values: np.ndarray) -> bytes:

@@ -112,8 +112,9 @@ def encode(documents: DataFrame, tokenizer: bytes, text: str = "text") -> DataFr
         sizes, ids = np.concatenate(sizes).astype(np.int64), np.concatenate(ids)
         begin, each = (np.cumsum(sizes) - sizes)[word], sizes[word]
         cuts = np.concatenate([[0], np.cumsum(each)])
-        where = np.arange(cuts[-1]) + np.repeat(begin - cuts[:-1], each)
-        return pa.table({"doc_id": rows.column("doc_id"), "ids": binary_rows(ids[where].astype("<u4"), cuts[firsts])})
+        where = np.repeat(begin - cuts[:-1], each)
+        where += np.arange(cuts[-1])
+        return pa.table({"doc_id": rows.column("doc_id"), "ids": binary_rows(ids[where].astype("<u4", copy=False), cuts[firsts])})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(join_back, f"doc_id {kind}, ids binary")
