@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.textbytes import quoted
+
 BLOCK_BYTES = 1 << 23
 PACK_BYTES = 1 << 24
 
@@ -49,6 +51,11 @@ def block_count(documents: DataFrame, text: str = "text") -> int:
     return max(1, -(-total // BLOCK_BYTES))
 
 
+def block_of(blocks: int) -> F.Column:
+    """The block that a row's ``doc_id`` belongs to."""
+    return F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(blocks))
+
+
 def deal_into_blocks(documents: DataFrame, blocks: int) -> DataFrame:
     """Rows of ``documents`` dealt by hash of ``doc_id``, compressed together: columns ``block``, ``rows``."""
     names = documents.columns
@@ -79,7 +86,7 @@ def deal_into_blocks(documents: DataFrame, blocks: int) -> DataFrame:
         if held:
             yield flush()
 
-    keyed = documents.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), *names)
+    keyed = documents.select(block_of(blocks).alias("block"), *(F.col(quoted(n)) for n in names))
     return keyed.mapInArrow(pack, "block long, rows binary").repartition(blocks, "block")
 
 

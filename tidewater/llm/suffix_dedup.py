@@ -14,10 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
+from tidewater.llm.blocks import block_count, block_of, deal_into_blocks, pack_numbers, unpack_numbers, unpack_rows
 from tidewater.llm.components import written
 from tidewater.llm.loser_tree import merge_runs
 from tidewater.llm.textbytes import BYTE_VALUES, mix, quoted, text_slices
@@ -114,8 +116,9 @@ def repeated_seeds(texts: DataFrame) -> tuple[int, bytes]:
     return bits, bytes(out)
 
 
-_RUN = ["shared", "rest", "right", "before", "left", "times", "docs", "places"]
-_RUN_TYPES = {"shared": np.uint8, "rest": None, "right": np.uint8, "before": np.uint8, "left": None, "times": np.uint32, "docs": np.int64, "places": np.int64}
+# Columns of a sorted run: common prefix with the entry before, bytes after it, length from the
+# anchor, length and bytes before it, number of places, and these places.
+_RUN_TYPES = {"shared": np.uint8, "rest": np.uint8, "right": np.uint8, "before": np.uint8, "left": np.uint8, "times": np.uint32, "docs": np.int64, "places": np.int64}
 
 
 def _encode_run(rows: np.ndarray, right: np.ndarray, before: np.ndarray, docs: np.ndarray, places: np.ndarray) -> list[bytes]:
@@ -136,12 +139,13 @@ def _encode_run(rows: np.ndarray, right: np.ndarray, before: np.ndarray, docs: n
     rest = rows[:, :LENGTH][(column >= shared[:, None]) & (column < right[:, None])]
     left = rows[:, LENGTH:][np.arange(WINDOW) < before[:, None]]
     held = {"shared": shared, "rest": rest, "right": right, "before": before, "left": left, "times": times, "docs": docs, "places": places}
-    return [np.ascontiguousarray(held[k] if t is None else held[k].astype(t)).tobytes() for k, t in _RUN_TYPES.items()]
+    return [pack_numbers(held[k].astype(t)) for k, t in _RUN_TYPES.items()]
 
 
 def _decode_run(columns: list[bytes]) -> Iterator[tuple[int, bytes, tuple]]:
     """Entries of a run: common prefix with the one before, suffix, (bytes before the anchor, places)."""
-    shared, rest, right, before, left, times, docs, places = (c if t is None else np.frombuffer(c, dtype=t).tolist() for c, t in zip(columns, _RUN_TYPES.values()))
+    read = [unpack_numbers(c, t) for c, t in zip(columns, _RUN_TYPES.values())]
+    shared, rest, right, before, left, times, docs, places = (c.tobytes() if k in (1, 4) else c.tolist() for k, c in enumerate(read))
     at_rest = at_left = at = 0
     suffix = b""
     for k in range(len(shared)):
@@ -203,7 +207,7 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
             order = np.argsort(part, kind="stable")
             cuts = np.searchsorted(part[order], np.arange(parts + 1))
             runs = [[p, *_encode_run(*(x[order[a:b]] for x in (rows, right, before, docs, places)))] for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if not k else pa.binary()) for k, c in enumerate(zip(*runs))], names=["part", *_RUN])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if not k else pa.binary()) for k, c in enumerate(zip(*runs))], names=["part", *_RUN_TYPES])
 
         for batch in batches:
             ids = batch.column(1).to_numpy()
@@ -249,7 +253,7 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
             _resolve(group, out)
         yield send()
 
-    schema = StructType([StructField("part", LongType()), *(StructField(c, BinaryType()) for c in _RUN)])
+    schema = StructType([StructField("part", LongType()), *(StructField(c, BinaryType()) for c in _RUN_TYPES)])
     runs = texts.select("text", "doc_id").mapInArrow(sort_runs, schema)
     return runs.repartition(parts, "part").mapInArrow(merge, "doc_id long, first long, last long")
 
@@ -264,37 +268,39 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
     take no part; rows that share an id are treated as copies of one document.
     """
     fields = [StructField("n_bytes", LongType()), StructField("removed", ArrayType(ArrayType(LongType()))), StructField("kept_bytes", BinaryType())]
-    kept = [c for c in documents.columns if c not in {f.name for f in fields}]
+    new = [f.name for f in fields]
+    kept = [c for c in documents.columns if c not in new]
     source = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(quoted(text)).cast("string").alias("text"))
-    stretches = repeated_starts(source.where("doc_id IS NOT NULL AND octet_length(text) >= 100"))
-    stretches = stretches.groupBy(F.col("doc_id").alias("__id__")).agg(F.collect_list("first").alias("__first__"), F.collect_list("last").alias("__last__"))
-    joined = documents.select(*(F.col(quoted(c)) for c in kept), F.col(quoted(text)).cast("string").alias("__text__"))
-    joined = joined.join(stretches, F.col("doc_id").cast("long") == F.col("__id__"), "left").drop("__id__")
-    schema = StructType([joined.schema[c] for c in kept] + fields)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            starts, lasts = batch.column(len(kept) + 1), batch.column(len(kept) + 2)
-            for i, j, data, offsets in text_slices(batch.column(len(kept))):
-                spans, bodies = [], []
-                for k in range(i, j):
-                    body = data[offsets[k - i] : offsets[k - i + 1]]
-                    if not starts[k].is_valid or not len(starts[k]):
-                        spans.append([])
-                        bodies.append(body.tobytes())
-                        continue
-                    depth = np.zeros(len(body) + 1, dtype=np.int64)
-                    np.add.at(depth, starts[k].values.to_numpy(), 1)
-                    np.add.at(depth, lasts[k].values.to_numpy() + LENGTH, -1)
-                    gone = np.cumsum(depth)[:-1] > 0
-                    edges = np.flatnonzero(np.diff(np.concatenate([[0], gone.view(np.int8), [0]])))
-                    spans.append(edges.reshape(-1, 2).tolist())
-                    bodies.append(body[~gone].tobytes())
-                held = [batch.column(k).slice(i, j - i) for k in range(len(kept))]
-                new = [pa.array(np.diff(offsets)), pa.array(spans, pa.list_(pa.list_(pa.int64()))), pa.array(bodies, pa.binary())]
-                yield pa.RecordBatch.from_arrays([*held, *new], names=[*kept, *(f.name for f in fields)])
-
-    return joined.mapInArrow(cut, schema)
+    stretches = repeated_starts(source.where(f"doc_id IS NOT NULL AND octet_length(text) >= {LENGTH}"))
+    blocks = block_count(source)
+    dealt = deal_into_blocks(documents.select(*(F.col(quoted(c)) for c in kept)), blocks)
+
+    def cut(block: pa.Table, stretches: pa.Table) -> pa.Table:
+        rows, stretches = unpack_rows(block.column("rows")), stretches.sort_by("doc_id")
+        owners, starts, lasts = (stretches.column(c).to_numpy() for c in ("doc_id", "first", "last"))
+        ids = pc.fill_null(rows.column("doc_id").cast(pa.int64()), -(2**63)).to_numpy()
+        begin, end = np.searchsorted(owners, ids), np.searchsorted(owners, ids, side="right")
+        sizes, spans, bodies = [], [], []
+        for i, j, data, offsets in text_slices(rows.column(text).combine_chunks()):
+            sizes.append(np.diff(offsets))
+            for k in range(i, j):
+                body = data[offsets[k - i] : offsets[k - i + 1]]
+                if begin[k] == end[k]:
+                    spans.append([])
+                    bodies.append(body.tobytes())
+                    continue
+                depth = np.bincount(starts[begin[k] : end[k]], minlength=len(body) + 1)
+                depth -= np.bincount(lasts[begin[k] : end[k]] + LENGTH, minlength=len(body) + 1)
+                gone = np.cumsum(depth)[:-1] > 0
+                edges = np.flatnonzero(np.diff(np.concatenate([[0], gone.view(np.int8), [0]])))
+                spans.append(edges.reshape(-1, 2).tolist())
+                bodies.append(body[~gone].tobytes())
+        added = [pa.array(np.concatenate(sizes)), pa.array(spans, pa.list_(pa.list_(pa.int64()))), pa.array(bodies, pa.binary())]
+        return pa.table([*rows.columns, *added], names=[*kept, *new])
+
+    schema = StructType([documents.schema[c] for c in kept] + fields)
+    placed = stretches.withColumn("block", block_of(blocks))
+    return dealt.groupBy("block").cogroup(placed.groupBy("block")).applyInArrow(cut, schema)
 
 
 def readable(kept_bytes: str) -> F.Column:
