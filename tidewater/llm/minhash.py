@@ -1,8 +1,9 @@
 """Near-duplicate documents: banded MinHash candidates, sequential Bayesian pruning, exact check.
 
 Documents with equal shingle sets form one class first, so copies never meet as pairs.
-Within a band's bucket every class is compared with the bucket's smallest id; only
-classes that this leaves in different components are compared with each other.
+Within a band's bucket every class is compared with the bucket's most typical one; only
+classes that this leaves in different components are compared with each other, block
+against block, so that no row stands for a pair before it has become likely.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from tidewater.tables import read_table
 
 BANDS, ROWS = 40, 6
 BATCH = 24
+BLOCK_ROWS = 1024
 MISS_PROBABILITY = 1e-6
 
 _SEEDS = np.random.default_rng(7).integers(1, 2**32, (2, BANDS * ROWS), dtype=np.uint32) | np.uint32(1)
@@ -94,6 +96,21 @@ def least_matches(similarity: float, miss: float = MISS_PROBABILITY) -> list[int
     return out
 
 
+def _plausible(a: np.ndarray, b: np.ndarray, least: list[int]) -> np.ndarray:
+    """Which rows of two signature tables stay likely pairs, compared batch by batch."""
+    left, matches = np.arange(len(a)), np.zeros(len(a), dtype=np.int64)
+    for k, fewest in enumerate(least):
+        part = slice(k * BATCH, (k + 1) * BATCH)
+        matches = matches + (a[left, part] == b[left, part]).sum(axis=1)
+        stays = matches >= fewest
+        left, matches = left[stays], matches[stays]
+    return left
+
+
+def _values(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint16).reshape(-1, BANDS * ROWS)
+
+
 def plausible_pairs(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
     """Drop the pairs (a, b) whose signatures make the wanted similarity too unlikely, batch by batch."""
     of = lambda side: sketches.select(F.col("doc_id").alias(side), F.col("signature").alias(f"{side}_values"))
@@ -102,42 +119,96 @@ def plausible_pairs(pairs: DataFrame, sketches: DataFrame, similarity: float) ->
 
     def run(batches):
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), dtype=np.uint16).reshape(-1, BANDS * ROWS) for k in (2, 3))
-            left, matches = np.arange(len(a)), np.zeros(len(a), dtype=np.int64)
-            for k, fewest in enumerate(least):
-                part = slice(k * BATCH, (k + 1) * BATCH)
-                matches = matches + (a[left, part] == b[left, part]).sum(axis=1)
-                stays = matches >= fewest
-                left, matches = left[stays], matches[stays]
+            left = _plausible(_values(batch.column(2)), _values(batch.column(3)), least)
             yield pa.RecordBatch.from_arrays([batch.column(k).take(pa.array(left)) for k in (0, 1)], names=["a", "b"])
 
     return held.mapInArrow(run, "a long, b long")
 
 
-def verified_links(pairs: DataFrame, documents: DataFrame, sets_folder: str, shingle: int, percent: int, text: str = "text") -> DataFrame:
-    """Keep the pairs whose full shingle sets overlap enough: 100 x intersection >= percent x union."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
+def plausible_across(rows: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Likely pairs among rows of one ``bucket`` with different ``component``.
+
+    Buckets are cut into blocks of about BLOCK_ROWS and blocks compared with each other, so
+    a large bucket is spread over many tasks. One row for each two blocks holds the pairs as
+    the arrays ``a`` and ``b``; a pair that shares several bands is listed for the first.
+    """
+    sizes = rows.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
+    held = rows.join(sizes, "bucket").join(sketches.select("doc_id", "signature"), "doc_id")
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block")
+    blocks = held.groupBy("band", "bucket", block).agg(F.collect_list(F.struct("doc_id", "component", "n_shingles", "signature")).alias("x"))
+    other = blocks.select("bucket", F.col("block").alias("block_2"), F.col("x").alias("y"))
+    least = least_matches(similarity)
+
+    def run(batches):
+        for batch in batches:
+            pairs = []
+            for i in range(batch.num_rows):
+                x, y = (batch.column(k)[i].values for k in (4, 5))
+                band = batch.column(0)[i].as_py()
+                (a, a_group, a_size), (b, b_group, b_size) = ([s.field(k).to_numpy() for k in range(3)] for s in (x, y))
+                a_values, b_values = _values(x.field(3)), _values(y.field(3))
+                found = []
+                for k in range(len(a)):
+                    # Sets whose sizes differ too much cannot overlap enough.
+                    near = np.flatnonzero((b_group != a_group[k]) & (np.minimum(b_size, a_size[k]) >= similarity * np.maximum(b_size, a_size[k]) - 1e-6))
+                    near = near[_plausible(np.broadcast_to(a_values[k], (len(near), BANDS * ROWS)), b_values[near], least)]
+                    agree = (b_values[near] == a_values[k]).reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == band
+                    found.append(np.column_stack([np.minimum(a[k], b[near]), np.maximum(a[k], b[near])])[agree])
+                pairs.append(np.unique(np.concatenate(found), axis=0))
+            keep = pa.array([len(p) > 0 for p in pairs], pa.bool_())
+            lists = [pa.array([p[:, k] for p in pairs], pa.list_(pa.int64())) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:4], *lists], names=["bucket", "block", "block_2", "a", "b"]).filter(keep)
+
+    return (blocks.join(other, "bucket").where("block <= block_2").select("band", "bucket", "block", "block_2", "x", "y")
+            .mapInArrow(run, "bucket long, block long, block_2 long, a array<long>, b array<long>"))
+
+
+def shingle_sets(documents: DataFrame, wanted: DataFrame, shingle: int, text: str = "text") -> DataFrame:
+    """Full sets of the documents whose ``doc_id`` is wanted: column ``items``, sorted 64-bit hashes."""
 
     def kernel(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
         return [binary_rows(*_sets(data, offsets, shingle))]
 
-    sets = written(with_text_columns(documents.join(wanted, "doc_id", "left_semi"), text, kernel, [StructField("items", BinaryType())], ["doc_id"]), sets_folder)
+    return with_text_columns(documents.join(wanted.distinct(), "doc_id", "left_semi"), text, kernel, [StructField("items", BinaryType())], ["doc_id"])
+
+
+def _overlap_enough(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """100 x intersection >= percent x union, for two sorted sets of which one is not empty."""
+    both = np.sort(np.concatenate([x, y]), kind="stable")
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= percent * (len(both) - common)
+
+
+def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Keep the pairs (a, b) whose full shingle sets overlap enough."""
     of = lambda side: sets.select(F.col("doc_id").alias(side), F.col("items").alias(f"{side}_items"))
 
     def run(batches):
         for batch in batches:
-            good = []
-            for i in range(batch.num_rows):
-                x, y = (np.frombuffer(batch.column(k)[i].as_buffer(), dtype=np.uint64) for k in (2, 3))
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                if 100 * common >= percent * (len(both) - common) and len(both):
-                    good.append(i)
-            yield pa.RecordBatch.from_arrays([batch.column(k).take(pa.array(good, pa.int64())) for k in (0, 1)], names=["a", "b"])
+            x, y = ([np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in batch.column(k)] for k in (2, 3))
+            good = pa.array([_overlap_enough(a, b, percent) for a, b in zip(x, y)], pa.bool_())
+            yield batch.select(["a", "b"]).filter(good)
 
     return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "a_items", "b_items").mapInArrow(run, "a long, b long")
 
 
+def verified_across(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The same for pairs listed by blocks; each document's set travels once per two blocks."""
+    key = ["bucket", "block", "block_2"]
+    needed = blocks.select(*key, F.explode(F.array_union("a", "b")).alias("doc_id")).join(sets, "doc_id")
+    held = blocks.join(needed.groupBy(*key).agg(F.collect_list(F.struct("doc_id", "items")).alias("sets")), key).select("a", "b", "sets")
+
+    def run(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                a, b, owned = (batch.column(k)[i].values for k in range(3))
+                items = dict(zip(owned.field(0).to_pylist(), (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in owned.field(1))))
+                good = pa.array([_overlap_enough(items[x], items[y], percent) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())
+                yield pa.RecordBatch.from_arrays([a.filter(good), b.filter(good)], names=["a", "b"])
+
+    return held.mapInArrow(run, "a long, b long")
+
+
 def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
     """Group documents linked, directly or through others, by near-equal sets of word shingles.
 
@@ -153,24 +224,25 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
     members = written(sketches.select("doc_id", "n_shingles", "set_key").join(classes, ["set_key", "n_shingles"], "left")
                       .select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), f"{folder}/classes")
     heads = sketches.join(members.where("doc_id = class_id AND n_shingles > 0").select("doc_id").distinct(), "doc_id", "left_semi")
-    buckets = heads.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    inside = written(buckets.join(shared, "bucket").select("bucket", "doc_id", "n_shingles", "first"), f"{folder}/buckets")
-
-    def links(pairs: DataFrame, name: str) -> DataFrame:
-        likely = written(plausible_pairs(pairs.distinct(), heads, percent / 100), f"{folder}/{name}-likely")
-        return written(verified_links(likely, documents, f"{folder}/{name}-sets", shingle, percent), f"{folder}/{name}-links")
-
-    first = links(inside.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")), "first")
+    buckets = heads.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    inside = written(buckets.join(shared, "bucket"), f"{folder}/buckets")
+    # The text that others were copied from shares most buckets with most of them.
+    typical = inside.groupBy("doc_id").agg(F.sum("n").alias("near"))
+    centres = inside.join(typical, "doc_id").groupBy("bucket").agg(F.max(F.struct("near", (-F.col("doc_id")).alias("id"))).alias("top")).select("bucket", (-F.col("top.id")).alias("centre"))
+
+    around = inside.join(centres, "bucket").where("doc_id <> centre").select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b")).distinct()
+    likely = written(plausible_pairs(around, heads, percent / 100), f"{folder}/first-likely")
+    sets = written(shingle_sets(documents, likely.select(F.explode(F.array("a", "b")).alias("doc_id")), shingle), f"{folder}/first-sets")
+    first = written(verified_links(likely, sets, percent), f"{folder}/first-links")
     groups = connected_components(first)
     # What is left to compare: classes of one bucket that are still in different components.
     placed = inside.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    rest = written(placed.join(open_buckets, "bucket", "left_semi").select("bucket", "doc_id", "n_shingles", "component", "first"), f"{folder}/open")
-    other = rest.select("bucket", *(F.col(c).alias(f"{c}_2") for c in ("doc_id", "n_shingles", "component")))
-    close = (F.least("n_shingles", "n_shingles_2") * 100 >= F.greatest("n_shingles", "n_shingles_2") * percent)
-    cross = rest.where("doc_id <> first").join(other, "bucket").where((F.col("component") < F.col("component_2")) & close & (F.col("doc_id_2") != F.col("first")))
-    second = links(cross.select(F.least("doc_id", "doc_id_2").alias("a"), F.greatest("doc_id", "doc_id_2").alias("b")), "second")
+    rest = written(placed.join(open_buckets, "bucket", "left_semi").select("band", "bucket", "doc_id", "n_shingles", "component"), f"{folder}/open")
+    likely = written(plausible_across(rest, heads, percent / 100), f"{folder}/second-likely")
+    sets = written(shingle_sets(documents, likely.select(F.explode(F.array_union("a", "b")).alias("doc_id")), shingle), f"{folder}/second-sets")
+    second = written(verified_across(likely, sets, percent), f"{folder}/second-links")
     groups = connected_components(first.unionByName(second))
     return (members.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))

@@ -28,8 +28,9 @@ from tidewater.tables import read_table
 
 LENGTH, SEED = 100, 24
 WINDOW = LENGTH - SEED + 1
-BLOCK = 1 << 22
-RUN_ITEMS = 1 << 17
+BLOCK = 1 << 20
+RUN_ITEMS = 1 << 15
+SCAN_BYTES = 1 << 19
 MAX_FILTER_BITS = 28
 _POSITION = np.uint64((1 << 24) - 1)
 
@@ -92,7 +93,7 @@ def repeated_seeds(texts: DataFrame) -> tuple[int, bytes]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column(0)):
+            for _, _, data, offsets in text_slices(batch.column(0), SCAN_BYTES):
                 seeds, n = np.unique(anchors(data, offsets)[1], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(n.astype(np.int32))], names=["seed", "n"])
 
@@ -211,7 +212,7 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
 
         for batch in batches:
             ids = batch.column(1).to_numpy()
-            for i, j, data, offsets in text_slices(batch.column(0)):
+            for i, j, data, offsets in text_slices(batch.column(0), SCAN_BYTES):
                 at, seeds, first, last = anchors(data, offsets)
                 slot = (seeds >> np.uint64(64 - bits)).astype(np.int64)
                 hit = (packed[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1
