@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from tidewater.llm.components import connected_components, written
-from tidewater.llm.textbytes import binary_rows, mix, quoted, shingle_hashes, with_text_columns, word_hashes
+from tidewater.llm.keyfilter import key_filter, may_contain
+from tidewater.llm.textbytes import binary_rows, mix, quoted, shingle_hashes, text_slices, with_text_columns, word_hashes
 from tidewater.session import new_run_dir
 from tidewater.tables import read_table
 
@@ -163,13 +164,22 @@ def plausible_across(rows: DataFrame, sketches: DataFrame, similarity: float) ->
             .mapInArrow(run, "bucket long, block long, block_2 long, a array<long>, b array<long>"))
 
 
-def shingle_sets(documents: DataFrame, wanted: DataFrame, shingle: int, text: str = "text") -> DataFrame:
-    """Full sets of the documents whose ``doc_id`` is wanted: column ``items``, sorted 64-bit hashes."""
+def shingle_sets(documents: DataFrame, wanted: DataFrame, shingle: int, folder: str) -> DataFrame:
+    """Full sets of the documents whose ``doc_id`` is wanted: column ``items``, sorted 64-bit hashes.
 
-    def kernel(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
-        return [binary_rows(*_sets(data, offsets, shingle))]
+    Texts stay where they are read; only the sets of wanted documents are joined.
+    """
+    wanted = written(wanted.distinct(), f"{folder}-wanted")
+    shared = documents.sparkSession.sparkContext.broadcast(key_filter(wanted.select(F.xxhash64("doc_id").alias("key"))))
+
+    def run(batches):
+        for batch in batches:
+            batch = batch.filter(pa.array(may_contain(shared.value, batch.column(1).to_numpy().view(np.uint64))))
+            for i, j, data, offsets in text_slices(batch.column(2)):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, j - i), binary_rows(*_sets(data, offsets, shingle))], names=["doc_id", "items"])
 
-    return with_text_columns(documents.join(wanted.distinct(), "doc_id", "left_semi"), text, kernel, [StructField("items", BinaryType())], ["doc_id"])
+    sets = documents.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("doc_id"), "text").mapInArrow(run, "doc_id long, items binary")
+    return written(sets.join(wanted, "doc_id", "left_semi"), folder)
 
 
 def _overlap_enough(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
@@ -233,7 +243,7 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
 
     around = inside.join(centres, "bucket").where("doc_id <> centre").select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b")).distinct()
     likely = written(plausible_pairs(around, heads, percent / 100), f"{folder}/first-likely")
-    sets = written(shingle_sets(documents, likely.select(F.explode(F.array("a", "b")).alias("doc_id")), shingle), f"{folder}/first-sets")
+    sets = shingle_sets(documents, likely.select(F.explode(F.array("a", "b")).alias("doc_id")), shingle, f"{folder}/first-sets")
     first = written(verified_links(likely, sets, percent), f"{folder}/first-links")
     groups = connected_components(first)
     # What is left to compare: classes of one bucket that are still in different components.
@@ -241,7 +251,7 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
     open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
     rest = written(placed.join(open_buckets, "bucket", "left_semi").select("band", "bucket", "doc_id", "n_shingles", "component"), f"{folder}/open")
     likely = written(plausible_across(rest, heads, percent / 100), f"{folder}/second-likely")
-    sets = written(shingle_sets(documents, likely.select(F.explode(F.array_union("a", "b")).alias("doc_id")), shingle), f"{folder}/second-sets")
+    sets = shingle_sets(documents, likely.select(F.explode(F.array_union("a", "b")).alias("doc_id")), shingle, f"{folder}/second-sets")
     second = written(verified_across(likely, sets, percent), f"{folder}/second-links")
     groups = connected_components(first.unionByName(second))
     return (members.join(groups.withColumnRenamed("id", "class_id"), "class_id", "left")

@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 
 from tidewater.llm.blocks import block_count, block_of, deal_into_blocks, pack_numbers, unpack_numbers, unpack_rows
 from tidewater.llm.components import written
+from tidewater.llm.keyfilter import key_filter, may_contain
 from tidewater.llm.loser_tree import merge_runs
 from tidewater.llm.textbytes import BYTE_VALUES, mix, quoted, text_slices
 from tidewater.session import new_run_dir
@@ -31,7 +32,6 @@ WINDOW = LENGTH - SEED + 1
 BLOCK = 1 << 20
 RUN_ITEMS = 1 << 15
 SCAN_BYTES = 1 << 19
-MAX_FILTER_BITS = 28
 _POSITION = np.uint64((1 << 24) - 1)
 
 
@@ -85,11 +85,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def repeated_seeds(texts: DataFrame) -> tuple[int, bytes]:
-    """A filter of the seeds that occur more than once as anchors: number of index bits, bit map.
-
-    It grows with the corpus up to 2**MAX_FILTER_BITS bits. A false positive costs an exchanged
-    suffix and changes no result.
-    """
+    """A filter of the seeds that occur more than once as anchors."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,23 +94,7 @@ def repeated_seeds(texts: DataFrame) -> tuple[int, bytes]:
                 yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(n.astype(np.int32))], names=["seed", "n"])
 
     repeated = texts.select("text").mapInArrow(count, "seed long, n int").groupBy("seed").agg(F.sum("n").alias("n")).where("n > 1").select("seed")
-    repeated = written(repeated, new_run_dir(texts.sparkSession, "repeated-seeds"))
-    bits = min(max(16, (16 * repeated.count()).bit_length()), MAX_FILTER_BITS)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, np.ndarray] = {}
-        for batch in batches:
-            at = batch.column(0).to_numpy()
-            for segment in np.unique(at >> 16):
-                parts.setdefault(int(segment), np.zeros(1 << 16, dtype=bool))[at[at >> 16 == segment] & 0xFFFF] = True
-        yield pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int64()), pa.array([np.packbits(x).tobytes() for x in parts.values()], pa.binary())], names=["segment", "bits"])
-
-    at = repeated.select(F.shiftrightunsigned("seed", 64 - bits).alias("at"))
-    parts = at.repartition(F.shiftright("at", 16)).mapInArrow(pack, "segment long, bits binary").collect()
-    out = bytearray(1 << (bits - 3))
-    for segment, packed in parts:
-        out[segment << 13 : (segment + 1) << 13] = packed
-    return bits, bytes(out)
+    return key_filter(written(repeated, new_run_dir(texts.sparkSession, "repeated-seeds")))
 
 
 # Columns of a sorted run: common prefix with the entry before, bytes after it, length from the
@@ -162,7 +142,7 @@ def _resolve(group: list[tuple[int, bytes, tuple]], out: list[tuple[int, int, in
 
     ``out`` gets (document, first start, last start) for each stretch of them.
     """
-    heads, earliest = [], {}
+    entries: list[tuple[tuple[int, int], int, int, bytes]] = []
     for k, (shared, suffix, (left, docs, places)) in enumerate(group):
         low, high = LENGTH - len(suffix), len(left)
         first = min(zip(docs, places)) if len(docs) > 1 else (docs[0], places[0])
@@ -170,25 +150,26 @@ def _resolve(group: list[tuple[int, bytes, tuple]], out: list[tuple[int, int, in
             out.extend((d, p - high, p - low) for d, p in zip(docs, places) if (d, p) != first)
         # A string shared with another suffix cannot reach beyond the longest common prefix.
         reach = max(shared if k else 0, group[k + 1][0] if k + 1 < len(group) else 0)
-        low = max(low, LENGTH - reach)
-        if low <= high:
-            both = left + suffix
-            strings = [both[high - a : high - a + LENGTH] for a in range(low, high + 1)]
-            heads.append((first, low, strings))
-            for s in strings:
-                if s not in earliest or first < earliest[s]:
-                    earliest[s] = first
-    for first, low, strings in heads:
-        doc, place = first
-        run = None
-        for a, s in enumerate(strings, low):
-            if earliest[s] < first:
-                run = (place - a, run[1] if run else place - a)
-            elif run:
-                out.append((doc, *run))
-                run = None
-        if run:
-            out.append((doc, *run))
+        if max(low, LENGTH - reach) <= high:
+            entries.append((first, max(low, LENGTH - reach), high, left + suffix))
+    if not entries:
+        return
+    repeated: list[list[int]] = [[] for _ in entries]
+    # Equal strings have their anchor at the same distance, so one distance is held at a time.
+    for a in range(min(e[1] for e in entries), max(e[2] for e in entries) + 1):
+        strings = [(k, both[high - a : high - a + LENGTH]) for k, (_, low, high, both) in enumerate(entries) if low <= a <= high]
+        earliest: dict[bytes, tuple[int, int]] = {}
+        for k, s in strings:
+            earliest[s] = min(entries[k][0], earliest.get(s, entries[k][0]))
+        for k, s in strings:
+            if earliest[s] < entries[k][0]:
+                repeated[k].append(a)
+    for ((doc, place), *_), distances in zip(entries, repeated):
+        for k, a in enumerate(distances):
+            if not k or distances[k - 1] != a - 1:
+                nearest = a
+            if k + 1 == len(distances) or distances[k + 1] != a + 1:
+                out.append((doc, place - a, place - nearest))
 
 
 def repeated_starts(texts: DataFrame) -> DataFrame:
@@ -198,8 +179,6 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, packed = shared.value
-        packed = np.frombuffer(packed, dtype=np.uint8)
         held: list[tuple[np.ndarray, ...]] = []
 
         def flush() -> Iterator[pa.RecordBatch]:
@@ -214,8 +193,7 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
             ids = batch.column(1).to_numpy()
             for i, j, data, offsets in text_slices(batch.column(0), SCAN_BYTES):
                 at, seeds, first, last = anchors(data, offsets)
-                slot = (seeds >> np.uint64(64 - bits)).astype(np.int64)
-                hit = (packed[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1
+                hit = may_contain(shared.value, seeds)
                 at, seeds, first, last = at[hit], seeds[hit], first[hit], last[hit]
                 if not len(at):
                     continue
