@@ -30,7 +30,7 @@ from tidewater.tables import read_table
 LENGTH, SEED = 100, 24
 WINDOW = LENGTH - SEED + 1
 BLOCK = 1 << 20
-RUN_ITEMS = 1 << 15
+RUN_ITEMS = 1 << 16
 SCAN_BYTES = 1 << 19
 _POSITION = np.uint64((1 << 24) - 1)
 
@@ -234,7 +234,7 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
 
     schema = StructType([StructField("part", LongType()), *(StructField(c, BinaryType()) for c in _RUN_TYPES)])
     runs = texts.select("text", "doc_id").mapInArrow(sort_runs, schema)
-    return runs.repartition(parts, "part").mapInArrow(merge, "doc_id long, first long, last long")
+    return runs.repartitionById(parts, F.col("part").cast("int")).mapInArrow(merge, "doc_id long, first long, last long")
 
 
 def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
