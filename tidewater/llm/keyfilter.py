@@ -1,7 +1,8 @@
 """A bit map of hashed keys, small enough for every task, that thins out a scan before a join.
 
 It grows with the number of keys up to 2**MAX_BITS bits. A false positive costs a row that
-the join drops later; no key is ever missed.
+the join drops later; no key is ever missed. The low bits of a hash are its index, as keys
+that were chosen for being small agree in their high bits.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def key_filter(hashes: DataFrame) -> tuple[int, bytes]:
                 parts.setdefault(int(segment), np.zeros(1 << 16, dtype=bool))[at[at >> 16 == segment] & 0xFFFF] = True
         yield pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int64()), pa.array([np.packbits(x).tobytes() for x in parts.values()], pa.binary())], names=["segment", "bits"])
 
-    at = hashes.select(F.shiftrightunsigned(name, 64 - bits).alias("at"))
+    at = hashes.select(F.col(name).bitwiseAND(F.lit((1 << bits) - 1)).alias("at"))
     out = bytearray(1 << (bits - 3))
     for segment, packed in at.repartition(F.shiftright("at", 16)).mapInArrow(pack, "segment long, bits binary").collect():
         out[segment << 13 : (segment + 1) << 13] = packed
@@ -39,5 +40,5 @@ def key_filter(hashes: DataFrame) -> tuple[int, bytes]:
 def may_contain(found: tuple[int, bytes], hashes: np.ndarray) -> np.ndarray:
     """False only for hashes that are not in the filter."""
     bits, packed = found
-    slot = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+    slot = (hashes & np.uint64((1 << bits) - 1)).astype(np.int64)
     return (np.frombuffer(packed, dtype=np.uint8)[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1 == 1
