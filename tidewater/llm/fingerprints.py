@@ -60,7 +60,7 @@ def fingerprints(texts: list[str]) -> list[np.ndarray]:
     data = np.frombuffer(b"".join(bodies), dtype=np.uint8)
     offsets = np.concatenate([[0], np.cumsum([len(b) for b in bodies])]).astype(np.int64)
     ends = chunk_ends(data, offsets)
-    starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+    starts = np.concatenate([[0], ends])[:-1].astype(np.int64)
     digests = span_hashes(data, starts, ends) >> np.uint64(32)
     keys = digests * np.uint64(256) + (ends - starts - 1).astype(np.uint64)
     owner = np.searchsorted(offsets, starts, side="right") - 1

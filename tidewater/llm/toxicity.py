@@ -125,7 +125,7 @@ def _gather(rows: DataFrame, features: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """Sparse matrix of the known features of the training texts, with their grades."""
     found = with_text_columns(rows, "text", lambda data, offsets: [_as_lists(*_known(features, *_features(data, offsets)), len(offsets) - 1)],
                               [StructField("x", ArrayType(LongType()))], ["grade"]).toPandas()
-    sizes = found["x"].map(len).to_numpy()
+    sizes = found["x"].map(len).to_numpy(dtype=np.int64)
     x = np.concatenate([np.zeros(0, np.int64), *found["x"]]).astype(np.int64)
     return x, np.repeat(np.arange(len(found)), sizes), found["grade"].to_numpy(dtype=np.int64)
 
