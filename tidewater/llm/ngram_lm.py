@@ -150,7 +150,8 @@ def score_texts(documents: DataFrame, learn: str = "learn", text: str = "text")
     spark, folder = documents.sparkSession, new_run_dir(documents.sparkSession, "ngrams")
     kind = documents.schema["doc_id"].dataType.simpleString()
     documents = documents.select("doc_id", F.coalesce(F.col(quoted(learn)), F.lit(False)).alias("learn"), F.col(quoted(text)).cast("string").alias("text"))
-    shards = block_count(documents)
+    # Several arrays a token are held at a time, so blocks are a third of the usual size.
+    shards = 3 * block_count(documents)
     dealt = deal_into_blocks(documents, shards)
     asked = "block long, shard long, packed binary"
 
