@@ -25,7 +25,7 @@ def write_and_count(df: DataFrame, path: str) -> tuple[int | None, str, str | No
         df.write.mode("overwrite").parquet(path)
         return df.sparkSession.read.parquet(path).count(), "SUCCESS", None
     except Exception as exc:  # the failure itself is what the audit entry records
-        return None, "FAILED", str(exc)[:2000]
+        return None, "FAILED", str(exc)
 
 
 def append_entry(spark: SparkSession, audit_path: str, step: int, operation: str, target: str,

@@ -56,7 +56,7 @@ def customer_features_table(policies: DataFrame, claims: DataFrame, as_of: _dt.d
 
 def is_test_policy(policy_number: str = "policy_number"):
     """Held-out split: the digits after 'POL', as a number, divisible by 5."""
-    n = F.regexp_extract(F.col(policy_number), r"\APOL([0-9]+)\z", 1)
+    n = F.regexp_extract(F.col(policy_number), r"\A\s*POL([0-9]+)\s*\z", 1)
     return F.when(n != "", (n.cast("decimal(38,0)") % 5) == 0).otherwise(F.lit(False))
 
 

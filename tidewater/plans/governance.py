@@ -23,8 +23,6 @@ from tidewater.plans.quality import GOLD_CLAIM_VIEW, GoldBuild
 ROLES = ("MANAGER", "AGENT", "CUSTOMER")
 ALL_REGIONS = "ALL"
 UNMASKED_ROLE = "ADMIN_ROLE"
-# Above this many allowed regions the region rule becomes a semi join instead of a list.
-MAX_LISTED_REGIONS = 10000
 
 
 @dataclass(frozen=True)
@@ -103,30 +101,13 @@ def mask_contacts(df: DataFrame, p: Principal, owner: str = "customer_id") -> Da
 
 # ---- role and region governed views -----------------------------------------------------
 
-def allowed_regions(region_access: DataFrame, role: str) -> tuple[bool, list[str] | None]:
-    """(sees every region, listed regions or None when too many to list)."""
-    rows = (region_access.filter(F.col("role_name") == F.lit(role)).select("allowed_region").distinct()
-            .limit(MAX_LISTED_REGIONS + 1).collect())
-    regions = [r["allowed_region"] for r in rows]
-    if ALL_REGIONS in regions:
-        return True, []
-    if len(regions) > MAX_LISTED_REGIONS:
-        return False, None
-    return False, regions
-
-
 def filter_by_region(df: DataFrame, region_access: DataFrame, role: str, column: str = "agency_region") -> DataFrame:
     """Rows whose region is mapped to ``role`` (exact match); 'ALL' keeps every row; a
     role with no mapping sees nothing."""
-    every, regions = allowed_regions(region_access, role)
-    if every:
+    mapped = region_access.filter(F.col("role_name") == F.lit(role)).select(F.col("allowed_region").alias(column))
+    if not mapped.filter(F.col(column) == F.lit(ALL_REGIONS)).isEmpty():
         return df
-    if regions is None:
-        m = region_access.filter(F.col("role_name") == F.lit(role)).select(F.col("allowed_region").alias(column))
-        return df.join(m.distinct(), column, "left_semi")
-    if not regions:
-        return _none(df)
-    return df.filter(F.col(column).isin(*regions))
+    return df.join(mapped, column, "left_semi").select(*df.columns)
 
 
 def mask_pii(df: DataFrame, role: str) -> DataFrame:

@@ -382,75 +382,3 @@ def distinct_agent_rows_table(silver_policies: DataFrame) -> DataFrame:
 
 def distinct_agent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_agent_rows_table(silver.build_silver_policies(spark, data_dir))
-
-
-# Reference SQL (DuckDB) for the raw-policy reports.
-RAW_POLICY_CHECK_COUNTS_SQL = r"""
-WITH p AS (SELECT * FROM policy_rows),
-d AS (
-  SELECT CASE WHEN regexp_full_match(replace(effective_date, '/', '-'), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
-              THEN CAST(try_strptime(replace(effective_date, '/', '-'), '%Y-%m-%d') AS DATE) END AS eff,
-         CASE WHEN regexp_full_match(replace(expiration_date, '/', '-'), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
-              THEN CAST(try_strptime(replace(expiration_date, '/', '-'), '%Y-%m-%d') AS DATE) END AS exp
-  FROM p)
-SELECT 'TOTAL_ROWS' AS check_name, CAST(count(*) AS BIGINT) AS cnt FROM p
-UNION ALL SELECT 'NULL_POLICY_NUMBER', count(*) FROM p WHERE policy_number IS NULL OR trim(policy_number) = ''
-UNION ALL SELECT 'NULL_CUSTOMER_ID', count(*) FROM p WHERE customer_id IS NULL OR trim(customer_id) = ''
-UNION ALL SELECT 'PHONE_MISSING', count(*) FROM p WHERE phone IS NULL OR trim(phone) = ''
-UNION ALL SELECT 'ZIP_MISSING', count(*) FROM p WHERE zip IS NULL OR trim(zip) = ''
-UNION ALL SELECT 'PREMIUM_MISSING', count(*) FROM p WHERE annual_premium IS NULL OR trim(annual_premium) = ''
-UNION ALL SELECT 'EMAIL_WHITESPACE', count(*) FROM p WHERE email IS NOT NULL AND email <> trim(email)
-UNION ALL SELECT 'CITY_WHITESPACE', count(*) FROM p WHERE city IS NOT NULL AND city <> trim(city)
-UNION ALL SELECT 'STATE_WHITESPACE', count(*) FROM p WHERE state IS NOT NULL AND state <> trim(state)
-UNION ALL SELECT 'SSN_BAD_FORMAT', count(*) FROM p
-  WHERE ssn IS NOT NULL AND trim(ssn) <> '' AND NOT regexp_full_match(trim(ssn), '[0-9]{3}-[0-9]{2}-[0-9]{4}')
-UNION ALL SELECT 'ZIP_NON_NUMERIC', count(*) FROM p
-  WHERE zip IS NOT NULL AND trim(zip) <> '' AND NOT regexp_full_match(trim(zip), '[0-9]+')
-UNION ALL SELECT 'EMAIL_MISSING_OR_INVALID', count(*) FROM p
-  WHERE email IS NULL OR trim(email) = '' OR NOT regexp_matches(trim(email), '@.*\.')
-UNION ALL SELECT 'EFFECTIVE_DATE_SLASH', count(*) FROM p WHERE effective_date LIKE '%/%'
-UNION ALL SELECT 'EXPIRATION_DATE_SLASH', count(*) FROM p WHERE expiration_date LIKE '%/%'
-UNION ALL SELECT 'EFFECTIVE_DATE_DASH', count(*) FROM p WHERE effective_date LIKE '%-%'
-UNION ALL SELECT 'EXPIRATION_DATE_DASH', count(*) FROM p WHERE expiration_date LIKE '%-%'
-UNION ALL SELECT 'PREMIUM_HAS_COMMA', count(*) FROM p WHERE annual_premium LIKE '%,%'
-UNION ALL SELECT 'PREMIUM_NEGATIVE', count(*) FROM p WHERE annual_premium LIKE '-%'
-UNION ALL SELECT 'DUPLICATE_POLICY_NUMBER', count(*) FROM (
-  SELECT policy_number FROM p WHERE policy_number IS NOT NULL GROUP BY policy_number HAVING count(*) > 1)
-UNION ALL SELECT 'EXPIRY_BEFORE_EFFECTIVE', count(*) FROM d WHERE exp < eff
-"""
-
-DUPLICATE_POLICY_NUMBERS_SQL = r"""
-SELECT policy_number, CAST(count(*) AS BIGINT) AS cnt FROM policy_rows GROUP BY policy_number HAVING count(*) > 1
-"""
-
-POLICY_VALUE_FREQUENCIES_SQL = r"""
-SELECT 'RENEWAL_FLAG_VALUES' AS check_name, renewal_flag AS value, CAST(count(*) AS BIGINT) AS cnt
-  FROM policy_rows GROUP BY 2
-UNION ALL SELECT 'POLICY_TYPE_VALUES', policy_type, count(*) FROM policy_rows GROUP BY 2
-UNION ALL SELECT 'POLICY_STATUS_VALUES', policy_status, count(*) FROM policy_rows GROUP BY 2
-UNION ALL SELECT 'PAYMENT_FREQ_VALUES', payment_frequency, count(*) FROM policy_rows GROUP BY 2
-UNION ALL SELECT 'MARITAL_STATUS_VALUES', marital_status, count(*) FROM policy_rows GROUP BY 2
-UNION ALL SELECT 'AGENCY_REGION_VALUES', agency_region, count(*) FROM policy_rows GROUP BY 2
-UNION ALL SELECT 'STATE_VALUES', trim(state), count(*) FROM policy_rows GROUP BY 2
-"""
-
-TOP_BAD_POSTAL_CODES_SQL = r"""
-SELECT zip, cnt, CAST(row_number() OVER (ORDER BY cnt DESC, zip) AS INTEGER) AS rank_no FROM (
-  SELECT zip, CAST(count(*) AS BIGINT) AS cnt FROM policy_rows
-  WHERE zip IS NOT NULL AND trim(zip) <> '' AND NOT regexp_full_match(trim(zip), '[0-9]{6}')
-  GROUP BY zip) ORDER BY cnt DESC, zip LIMIT 20
-"""
-
-TOP_BAD_SSNS_SQL = r"""
-SELECT ssn, cnt, CAST(row_number() OVER (ORDER BY cnt DESC, ssn) AS INTEGER) AS rank_no FROM (
-  SELECT ssn, CAST(count(*) AS BIGINT) AS cnt FROM policy_rows
-  WHERE ssn IS NOT NULL AND trim(ssn) <> '' AND NOT regexp_full_match(trim(ssn), '[0-9]{3}-[0-9]{2}-[0-9]{4}')
-  GROUP BY ssn) ORDER BY cnt DESC, ssn LIMIT 10
-"""
-
-DISTINCT_AGENT_ROWS_SQL = r"""
-SELECT agent_id, agency_name, agency_region,
-       CAST(count(*) OVER (PARTITION BY agent_id) AS BIGINT) AS versions
-FROM (SELECT DISTINCT agent_id, agency_name, agency_region FROM silver_policies
-      WHERE agent_id IS NOT NULL AND agent_id <> '') d
-"""

@@ -105,10 +105,12 @@ def ingest_claim_files_stream(spark: SparkSession, source: str, run: StreamRun,
         if batch.isEmpty():
             return
         seen = ledger.read_before(batch_id)
-        lines = batch if seen is None else batch.join(seen.select("_source_file"), "_source_file", "left_anti")
-        first = lines.groupBy("_source_file").agg(F.min("_loaded_at").alias("__first"))
-        lines = lines.join(first, (lines["_source_file"] == first["_source_file"])
-                           & (lines["_loaded_at"] == first["__first"]), "left_semi")
+        offers = batch.select("_source_file", "_loaded_at")
+        if seen is not None:  # rows of a path's first offer may arrive over several batches
+            known = seen.select("_source_file", "_loaded_at")
+            offers = offers.join(known, "_source_file", "left_anti").unionByName(known)
+        first = offers.groupBy(F.col("_source_file").alias("__path")).agg(F.min("_loaded_at").alias("__first"))
+        lines = batch.join(first, (F.col("_source_file") == F.col("__path")) & (F.col("_loaded_at") == F.col("__first")), "left_semi")
         records, bad = split_claim_lines(lines, keep_line=True)
         target.write_batch(flatten_claims(records), batch_id)
         quarantine.write_batch(bad, batch_id)
