@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField
 
+from tidewater.llm.components import written
 from tidewater.llm.textbytes import LOWER, byte_table, quoted, span_hashes, text_slices, with_text_columns, word_spans
+from tidewater.session import new_run_dir
 from tidewater.tables import read_table
 
 NOT_IN_WORDS = byte_table(bytes(c for c in range(128) if not chr(c).isalnum()))
@@ -190,10 +192,23 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text", keep
     return with_text_columns(df, text, kernel, fields, keep)
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> DataFrame:
+    """Texts and ``toxic`` marks of about ``max_texts`` labelled documents, read back from shared storage.
+
+    The labels are thinned out before the join: what is left of them has a fixed size and can
+    be broadcast, so no text is shuffled.
+    """
+    marks = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    share = max_texts / max(marks.count(), 1)
+    if share < 1:
+        marks = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) <= F.lit(int(share * 1_000_003)))
+    found = documents.select("doc_id", "text").join(F.broadcast(marks), "doc_id").select("text", "toxic")
+    return written(found, f"{new_run_dir(documents.sparkSession, 'toxicity')}/labelled")
+
+
 def fit_from_labels(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from documents whose ``labels`` row says toxic or not."""
-    marks = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("__toxic__"))
-    return fit(grade_by_markers(documents.select("doc_id", "text").join(marks, "doc_id"), toxic="__toxic__"))
+    return fit(grade_by_markers(labelled_texts(documents, labels)))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
