@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from tidewater import tables
 from tidewater.plans import silver
-from tidewater.sources.ndjson import ADDRESS_FIELDS, TOP_LEVEL_FIELDS, quarantine_lines
+from tidewater.sources.ndjson import ADDRESS_FIELDS, TOP_LEVEL_FIELDS, flatten_claims, quarantine_lines, split_claim_lines
 
 
 class Refused(ValueError):
@@ -118,3 +118,25 @@ def test_load_history_matches_brute_force(spark, sf0001):
     got = {(r["file_path"], r["loaded_at"]): (r["lines_seen"], r["lines_loaded"], r["lines_failed"], r["status"])
            for r in landing.load_history_report(spark, sf0001).collect()}
     assert got == want
+
+
+def made_lines(spark, lines):
+    return spark.createDataFrame([(x, "f", k) for k, x in enumerate(lines)], "line string, _source_file string, _row_number long").selectExpr(
+        "*", "timestamp_ntz'2024-01-01' AS _loaded_at")
+
+
+def test_text_behind_a_complete_value_refuses_the_line(spark):
+    # Deliberately corrupted lines, made up for this test.
+    bad = ['{"claim_id":"a"}{"claim_id":"b"}', '{"claim_id":"a"} junk }', '{"claim_id":"a"},{"claim_id":"b"}', '[{"claim_id":"a"}] x ]',
+           '{"claim_id":"a"}],[{"claim_id":"b"}', '{"claim_id":"a"}]', "", "[]", "5", None]
+    good = ['{"claim_id":"a"}', ' [{"claim_id":"b"}, {"claim_id":"c"}] ']
+    records, refused = split_claim_lines(made_lines(spark, bad + good))
+    assert sorted((r["line"] or "") for r in refused.collect()) == sorted(x or "" for x in bad)
+    assert sorted(r["claim_id"] for r in flatten_claims(records).collect()) == ["a", "b", "c"]
+
+
+def test_numbers_keep_their_digits(spark):
+    numbers = {"1e25": "1" + "0" * 25, "1.5e-20": "0." + "0" * 19 + "15", "9" * 42: "9" * 42, "-12.50E1": "-125", "1.0": "1", "2.5e0": "2.5", "-0": "-0", "7": "7"}
+    lines = made_lines(spark, [f'{{"claim_id":"{k}","total_paid":{k}}}' for k in numbers])
+    records, _ = split_claim_lines(lines, keep_line=True)
+    assert {r["claim_id"]: r["total_paid"] for r in flatten_claims(records).collect()} == numbers

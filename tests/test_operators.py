@@ -60,6 +60,16 @@ def test_running_within_groups_with_a_hot_group(spark):
     assert got == want
 
 
+def test_running_values_of_one_large_group_without_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(600_000).select(F.lit("g").alias("g"), "id", (F.col("id") % 7).alias("x"))
+        out = running_within_groups(df, ["g"], [F.col("id").asc()], {"n": ("count", F.lit(1))}, partitions=9)
+        assert out.select("id", "x", "n").where("n = id + 1 AND x = id % 7").count() == 600_000
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
 def test_upsert_semantics(spark):
     target = spark.createDataFrame([("k1", "old", 1), ("k2", "keep", 2)], "k string, v string, created int")
     source = spark.createDataFrame([("k1", None), ("k3", "new")], "k string, v string")

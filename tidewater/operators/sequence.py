@@ -2,7 +2,8 @@
 
 A per-group window puts a whole group into one task. Here the rows are first
 range-partitioned on (group, order), so a hot group is cut into contiguous chunks
-spread over many tasks. Each chunk computes its local running values; a small
+spread over many tasks. The chunks are written to shared storage once, as Spark would
+choose other cuts if it had to partition the rows again. Each chunk computes its local running values; a small
 per-(group, chunk) summary then supplies what earlier chunks contribute. No step
 holds more than one chunk of a group, and no pairs of rows are formed.
 """
@@ -14,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import new_run_dir
+
 _COMBINE = {"count": "sum", "sum": "sum", "min": "min", "max": "max"}
 
 
@@ -33,6 +36,9 @@ def running_within_groups(df: DataFrame, group: list[str], order: list[Column],
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *[F.col(g) for g in group], *order).withColumn(
         "__chunk", F.spark_partition_id())
+    folder = new_run_dir(spark, "chunks")
+    ranged.write.parquet(folder)
+    ranged = spark.read.schema(ranged.schema).parquet(folder)
     frame = (Window.partitionBy(*group, "__chunk").orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumns({f"__l_{k}": _local(kind, c).over(frame) for k, (kind, c) in aggs.items()})

@@ -20,17 +20,23 @@ TOP_LEVEL_FIELDS = ["claim_id", "policy_number", "customer_id", "claim_type", "i
                     "fnol_datetime", "status", "report_channel", "total_incurred", "total_paid"]
 ADDRESS_FIELDS = ["state", "city", "zip"]
 
-_SHAPE = r"(?s)\A\s*(?:\{.*\}|\[.*\])\s*\z"
+# Stands behind each line while it is parsed, to show that the parser came to its end.
+_END = "end-of-line-6f1d"
 
 
-def _parsed(line: Column) -> Column:
-    return F.when(line.rlike(_SHAPE), F.try_parse_json(line))
+def _closed(line: Column) -> Column:
+    """The line as first element of an array whose second is the end mark.
+
+    The parser ignores what follows a complete value; here such text either breaks the
+    array or keeps the mark from the second place.
+    """
+    return F.when(~line.contains(_END), F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_END}"]'))))
 
 
 def _records(v: Column, line: Column) -> Column:
     """Array of claim objects held by a parsed line, or NULL when it holds none. A
-    parsed line is an object or an array by its first character (the shape guard
-    admits nothing else); only array elements need their type looked up."""
+    parsed line is an object or an array by its first character; only array elements
+    need their type looked up."""
     first = F.substring(F.regexp_replace(line, r"\A\s+", ""), 1, 1)
     elems = F.try_variant_get(v, "$", "array<variant>")
     all_objects = F.forall(elems, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
@@ -41,8 +47,10 @@ def _records(v: Column, line: Column) -> Column:
 
 def with_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Adds ``__records`` (array<variant> or NULL) to each line row."""
-    parsed = lines.withColumn("__v", _parsed(F.col(line_col)))
-    return parsed.withColumn("__records", _records(F.col("__v"), F.col(line_col))).drop("__v")
+    closed = lines.withColumn("__closed", _closed(F.col(line_col)))
+    whole = F.try_variant_get("__closed", "$[1]", "string") == F.lit(_END)
+    parsed = closed.withColumn("__v", F.when(whole, F.try_variant_get("__closed", "$[0]", "variant")))
+    return parsed.withColumn("__records", _records(F.col("__v"), F.col(line_col))).drop("__v", "__closed")
 
 
 def load_claim_records(lines: DataFrame, line_col: str = "line", keep_line: bool = False) -> DataFrame:
@@ -80,7 +88,8 @@ def flatten_claims(records: DataFrame, address_key: str = "address") -> DataFram
     """The 13 text fields of each record (address fields from ``address_key``).
 
     Each field is read from the variant once, in its own projection, and then turned
-    into plain text; the source text (``__line``, when kept) restores signed zeros."""
+    into plain text; the source text (``__line``, when kept) restores signed zeros and
+    the digits of very large and very small numbers."""
     v = F.col("raw_data")
     paths = {f: f"$.{f}" for f in TOP_LEVEL_FIELDS}
     paths.update({f: f"$.{address_key}.{f}" for f in ADDRESS_FIELDS})
