@@ -23,4 +23,5 @@ def test_stages_hand_on_documents(spark, data_root):
 def test_run_returns_packed_pieces(spark, data_root):
     packed = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert packed.where("piece = 0").count() > 0
+    assert packed.where("octet_length(ids) = 4 * length").count() == packed.count()
     assert packed.groupBy("sequence_id").agg({"length": "sum"}).where("`sum(length)` > 1024").count() == 0

@@ -46,7 +46,7 @@ def test_packed_pieces_hold_every_token_once(spark, odd_documents, odd_rows, tok
         total, at = total + len(ids), 0
         for k, r in enumerate(sorted(pieces[i], key=lambda r: r["piece"])):
             part = ids[at : at + r["length"]]
-            assert (r["piece"], r["start"], r["ids_crc32"]) == (k, at, zlib.crc32(struct.pack(f"<{len(part)}I", *part)))
+            assert (r["piece"], r["start"], bytes(r["ids"])) == (k, at, struct.pack(f"<{len(part)}I", *part))
             at += r["length"]
         assert at == len(ids) and len(pieces[i]) == math.ceil(len(ids) / 1024)
     for held in places.values():
@@ -55,6 +55,13 @@ def test_packed_pieces_hold_every_token_once(spark, odd_documents, odd_rows, tok
     assert len(places) <= math.ceil(total / 1024) + 1
 
 
+def test_packed_documents_have_checksums_of_their_ids(spark, odd_documents, tokenizer_dir, tmp_path):
+    odd_documents.write.parquet(f"{tmp_path}/documents.parquet")
+    place = lambda r: (r["doc_id"], r["piece"], r["start"], r["length"])
+    want = sorted((*place(r), zlib.crc32(r["ids"])) for r in packing.pack(odd_documents, tokenizer_dir).collect())
+    assert sorted((*place(r), r["ids_crc32"]) for r in packing.packed_documents(spark, str(tmp_path)).collect()) == want
+
+
 def test_packing_handles_repeated_and_missing_rows(odd_documents, odd_rows, no_documents, tokenizer_dir):
     found = packing.pack(odd_documents, tokenizer_dir)
     assert found.where("piece = 0").count() == len(odd_rows)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tidewater.session import new_run_dir
 
 
-def written(df: DataFrame, folder: str) -> DataFrame:
+def written(df: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     """Write a table to shared storage and read it back: no lineage, no executor holds it."""
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -167,15 +167,15 @@ def read_vocabulary(name: str, folder: str | None = None) -> bytes:
 
 def checksummed(pieces: DataFrame) -> DataFrame:
     """Replace the ids of each piece by their crc32."""
-    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 1024 tokens."""
-    return pack(read_table(spark, data_dir, "documents"))
+    """All documents packed into sequences of 1024 tokens, with a checksum in place of each piece's ids."""
+    return checksummed(pack(read_table(spark, data_dir, "documents")))
 
 
 def pack(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids."""
-    pieces = checksummed(token_pieces(documents, read_vocabulary(VOCABULARY_FILE, tokenizer_dir)))
-    return place_pieces(written(pieces, new_run_dir(documents.sparkSession, "token-pieces")))
+    """The token ids of each piece of each document, and where in which sequence they go."""
+    pieces = token_pieces(documents, read_vocabulary(VOCABULARY_FILE, tokenizer_dir))
+    return place_pieces(written(pieces, new_run_dir(documents.sparkSession, "token-pieces"), compression="zstd"))
