@@ -81,6 +81,15 @@ def test_bpe_matches_the_library(odd_documents, odd_rows, no_documents, tokenize
     assert bpe.decode(bpe.encode(no_documents, content), content).collect() == []
 
 
+def test_bpe_keeps_capitals_that_have_no_composed_form(spark, tokenizer_dir):
+    # Made-up words; only the small letters compose with these marks.
+    rows = [(k, f"Plain {pair}amel {pair} END") for k, pair in enumerate(["H\u0331", "J\u030c", "T\u0308", "W\u030a", "Y\u030a"])]
+    tokenizer = reference(tokenizer_dir, bpe.TOKENIZER_FILE)
+    found = bpe.encode(spark.createDataFrame(rows, "doc_id long, text string"), packing.read_vocabulary(bpe.TOKENIZER_FILE, tokenizer_dir)).collect()
+    want = [(k, tokenizer.encode(text, add_special_tokens=False).ids) for k, text in rows]
+    assert sorted((r["doc_id"], list(struct.unpack(f"<{len(r['ids']) // 4}I", r["ids"]))) for r in found) == want
+
+
 def tokens(text):
     return [*re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate({c: c + 32 for c in range(65, 91)})), None]
 

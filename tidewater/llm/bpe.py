@@ -39,17 +39,19 @@ def load_tokenizer(content: bytes) -> Tokenizer:
 def _words(table: pa.Table) -> tuple[np.ndarray, ...]:
     """Bytes, word starts, ends, hashes, and each text's first word, for the texts of a block.
 
-    A-Z are lower-cased here so that fewer words differ, but for texts that may spell a special token.
+    Words of ASCII letters are lower-cased here so that fewer differ. Others stay as they are: the
+    tokenizer composes accents before it lower-cases, and some compose with small letters only. So
+    do words that may spell a special token.
     """
     parts = []
     base = words = 0
     for _, _, data, offsets in text_slices(table.column("text").combine_chunks()):
-        lower = LOWER[data]
-        if b"<" in data.tobytes():
-            for a, b in zip(offsets[:-1], offsets[1:]):
-                if (data[a:b] == 60).any():
-                    lower[a:b] = data[a:b]
-        starts, ends, firsts = word_spans(lower, offsets)
+        starts, ends, firsts = word_spans(data, offsets)
+        as_is = np.unique(np.searchsorted(starts, np.flatnonzero((data > 127) | (data == 60)), side="right") - 1)
+        edges = np.zeros(len(data) + 1, dtype=np.int8)
+        edges[starts[as_is]] += 1
+        edges[ends[as_is]] -= 1
+        lower = np.where(np.cumsum(edges[:-1], dtype=np.int8) > 0, data, LOWER[data])
         parts.append((lower, starts + base, ends + base, span_hashes(lower, starts, ends), firsts[:-1] + words))
         base, words = base + len(data), words + len(starts)
     data, starts, ends, hashes, firsts = (np.concatenate(p) for p in zip(*parts))
