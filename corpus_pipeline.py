@@ -30,8 +30,9 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return docs.join(minhash.near_duplicate_groups(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near-duplicates, and one row of a document that is there repeatedly."""
+    kept = docs.join(minhash.near_duplicate_groups(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 
 import corpus_pipeline
+from tests.llm.conftest import made_text
 
 
 def test_stages_hand_on_documents(spark, data_root):
@@ -20,6 +21,12 @@ def test_stages_hand_on_documents(spark, data_root):
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
 
 
+def test_repeated_rows_leave_one_document(spark):
+    rows = [(1, made_text(1, 50)), (1, made_text(1, 50)), (2, made_text(1, 50)), (3, made_text(3, 50)), (3, made_text(3, 50))]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+
+
 def test_run_returns_packed_pieces(spark, data_root):
     packed = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert packed.where("piece = 0").count() > 0
