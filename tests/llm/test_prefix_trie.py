@@ -46,7 +46,7 @@ def conversations():
 @pytest.mark.parametrize("range_turns", [prefix_trie.RANGE_TURNS, 40, 3])
 def test_nodes_match_turn_by_turn(spark, conversations, range_turns):
     rows = [(c, t, role or None, text or None, "kept?", 1) for c, turns in conversations.items() for t, (role, text) in enumerate(turns)]
-    rows += [(c, None, None, None, "kept?", 1) for c in conversations if c % 2] + [(None, 0, "user", "of no conversation", "kept?", 1)]
+    rows += [(c, None, None, None, "kept?", 1) for c in conversations if c % 2 or not conversations[c]] + [(None, 0, "user", "of no conversation", "kept?", 1)]
     assert built(spark.createDataFrame(rows, SCHEMA).repartition(5), range_turns) == turn_by_turn(conversations)
 
 
