@@ -1,5 +1,7 @@
 """Shared-folder lookup: the session's setting wins; a private folder only when unset."""
 
+import pytest
+
 from tidewater import session
 
 
@@ -12,8 +14,8 @@ class _Conf:
 
 
 class _Context:
-    def __init__(self):
-        self.dir = None
+    def __init__(self, master):
+        self.dir, self.master = None, master
 
     def getCheckpointDir(self):
         return self.dir
@@ -23,9 +25,9 @@ class _Context:
 
 
 class _Session:
-    def __init__(self, value):
+    def __init__(self, value, master="local[2]"):
         self.conf = _Conf(value)
-        self.sparkContext = _Context()
+        self.sparkContext = _Context(master)
 
 
 def test_configured_folder_is_used():
@@ -37,3 +39,8 @@ def test_private_folder_when_unset():
     first = session.shared_root(s)
     assert first.startswith("file:") and session.shared_root(s) == first
     assert session.new_run_dir(s, "job").startswith(first + "/job-")
+
+
+def test_cluster_must_name_a_shared_folder():
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        session.shared_root(_Session(None, "spark://cluster:7077"))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tidewater import tables
 from tidewater.plans import curated, gold, silver
 from tidewater.plans.landing import first_offers
-from tidewater.streaming.jobs import (StreamRun, clean_claims_stream, clean_policies_stream,
-                                      ingest_claim_files_stream, refresh_curated_stream, refresh_gold_stream)
+from tidewater.streaming.jobs import (StreamRun, clean_claims_stream, clean_policies_stream, entity_rows,
+                                      ingest_claim_files_stream, refresh_curated_claims_stream, refresh_curated_stream,
+                                      refresh_gold_stream, upsert_gold_claims_stream)
 
 
 GROUPS = 8
@@ -53,7 +54,7 @@ def test_clean_policies_restart_and_replay(spark, sf0001, work):
     src = tables.table_path(sf0001, "policy_rows")
     stage = os.path.join(work, "stage")
     n = stage_loads(src, stage, 0, 3)
-    run = StreamRun(os.path.join(work, "run"))
+    run = StreamRun(os.path.join(work, "run"), buckets=3)
     clean_policies_stream(spark, stage, run, max_files=1)
     stage_loads(src, stage, 3)
     target = clean_policies_stream(spark, stage, run, max_files=1)
@@ -74,7 +75,7 @@ def test_gold_refresh_over_batches_equals_full_build(spark, sf0001, work):
     src = tables.table_path(sf0001, "policy_rows")
     stage = os.path.join(work, "stage")
     stage_loads(src, stage, 0)
-    run = StreamRun(os.path.join(work, "run"))
+    run = StreamRun(os.path.join(work, "run"), buckets=3)
     silver_t = clean_policies_stream(spark, stage, run, max_files=2)
     schema = silver_t.read().schema
     targets = refresh_gold_stream(spark, silver_t.root, schema, run, max_files=1)
@@ -91,11 +92,11 @@ def test_curated_refresh_does_not_depend_on_batching(spark, sf0001, work):
     src = tables.table_path(sf0001, "policy_rows")
     stage = os.path.join(work, "stage")
     stage_loads(src, stage, 0)
-    one = refresh_curated_stream(spark, stage, StreamRun(os.path.join(work, "one")))["curated_policies"].current()
-    many = refresh_curated_stream(spark, stage, StreamRun(os.path.join(work, "many")), max_files=1)
+    one = refresh_curated_stream(spark, stage, StreamRun(os.path.join(work, "one"), buckets=3))["curated_policies"].current()
+    many = refresh_curated_stream(spark, stage, StreamRun(os.path.join(work, "many"), buckets=3), max_files=1)
     drop = ["_created_at", "_updated_at"]
     assert multiset(many["curated_policies"].current(), drop) == multiset(one, drop)
-    whole = refresh_curated_stream(spark, stage, StreamRun(os.path.join(work, "whole")))
+    whole = refresh_curated_stream(spark, stage, StreamRun(os.path.join(work, "whole"), buckets=3))
     for name in ("curated_customers", "curated_addresses", "curated_agents"):
         assert multiset(many[name].current(), drop) == multiset(whole[name].current(), drop)
     rebuilt = curated.CuratedBuild(spark, sf0001).policies()
@@ -108,7 +109,7 @@ def test_claim_files_ingested_once(spark, sf0001, work):
     src = tables.table_path(sf0001, "claim_lines")
     stage = os.path.join(work, "stage")
     stage_loads(src, stage, 0)
-    out = ingest_claim_files_stream(spark, stage, StreamRun(os.path.join(work, "run")), max_files=1).read()
+    out = ingest_claim_files_stream(spark, stage, StreamRun(os.path.join(work, "run"), buckets=3), max_files=1).read()
     lines = tables.claim_lines(spark, sf0001)
     want = silver.flatten_claims(silver.load_claim_records(first_offers(lines.withColumn(
         "_row_number", F.col("_row_number"))), keep_line=True))
@@ -119,5 +120,84 @@ def test_clean_claims_stream_equals_batch(spark, sf0001, work):
     src = tables.table_path(sf0001, "claim_lines")
     stage = os.path.join(work, "stage")
     stage_loads(src, stage, 0)
-    out = clean_claims_stream(spark, stage, StreamRun(os.path.join(work, "run")), max_files=3).read()
+    out = clean_claims_stream(spark, stage, StreamRun(os.path.join(work, "run"), buckets=3), max_files=3).read()
     assert multiset(out, ["cleaned_at"]) == multiset(silver.build_silver_claims(spark, sf0001), ["cleaned_at"])
+
+
+def stage_torn_loads(src: str, dest: str) -> None:
+    """Three files that each hold every third row of every load. Made for the test: some lines
+    stand in their load twice or three times."""
+    t = pq.read_table(src)
+    rows = t.column("_row_number")
+    copies = [t.set_column(t.column_names.index("_row_number"), "_row_number", pc.add(rows, 1000 * k)).slice(0, 200 // k) for k in (1, 2)]
+    t = pa.concat_tables([t, *copies])
+    os.makedirs(dest, exist_ok=True)
+    third = pc.subtract(t.column("_row_number"), pc.multiply(pc.divide(t.column("_row_number"), 3), 3))
+    for i in range(3):
+        path = os.path.join(dest, f"torn_{i}.parquet")
+        pq.write_table(t.filter(pc.equal(third, 2 - i)), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def test_repeats_are_found_across_the_files_of_a_load(spark, sf0001, work):
+    stage, held_back = os.path.join(work, "stage"), os.path.join(work, "later.parquet")
+    stage_torn_loads(tables.table_path(sf0001, "claim_lines"), stage)
+    last = os.path.join(stage, "torn_2.parquet")
+    os.replace(last, held_back)
+    run = StreamRun(os.path.join(work, "run"), buckets=3)
+    silver_t = clean_claims_stream(spark, stage, run, max_files=1)
+    schema = silver_t.read().schema
+    upsert_gold_claims_stream(spark, silver_t.root, schema, run)
+    os.replace(held_back, last)  # the rest of each load arrives after a restart
+    again = clean_claims_stream(spark, stage, run, max_files=1)
+    lines = spark.read.parquet(stage)
+    want = silver.clean_claims(silver.flatten_claims(silver.load_claim_records(lines, keep_line=True))).persist()
+    assert want.filter("is_duplicate").count() > 100
+    assert multiset(again.read(), ["cleaned_at"]) == multiset(want, ["cleaned_at"])
+    claims = upsert_gold_claims_stream(spark, silver_t.root, schema, run).current()
+    drop = ["created_at", "updated_at"]
+    assert multiset(claims, drop) == multiset(gold.gold_claims(want), drop)
+
+
+def _versions_by_load(spark, data_dir):
+    """The curated claims after judging one load after the other, written as a loop."""
+    build = curated.CuratedBuild(spark, data_dir)
+    records = build.claim_records.persist()
+    kept = {}
+    for (load,) in sorted(records.select("_loaded_at").distinct().collect()):
+        judged, _ = curated.VAL.validate_claims_split(records.filter(F.col("_loaded_at") == F.lit(load)), build.validated_policies)
+        for row in curated.curate_claims_table(judged).drop("_created_at", "_updated_at").collect():
+            kept[row.claim_id] = tuple(row)
+    records.unpersist()
+    return Counter(kept.values())
+
+
+def test_curated_claims_refresh(spark, sf0001, work, tmp_path):
+    policies_path = tables.table_path(sf0001, "policy_rows")
+    small = str(tmp_path / "claim_lines.parquet")  # loads enough for a loop over them
+    lines = tables.claim_lines(spark, sf0001)
+    loads = [r[0] for r in lines.groupBy("_loaded_at").count().orderBy(F.desc("count"), "_loaded_at").limit(12).collect()]
+    lines.filter(F.col("_loaded_at").isin(loads)).coalesce(1).write.parquet(small)
+    part = next(os.path.join(small, f) for f in os.listdir(small) if f.endswith(".parquet"))
+    stage = os.path.join(work, "stage")
+    stage_loads(part, stage, 0)
+    drop = ["_created_at", "_updated_at"]
+    run = StreamRun(os.path.join(work, "many"), buckets=3)
+    policies = refresh_curated_stream(spark, policies_path, run)["validated_policies"]
+    many = refresh_curated_claims_stream(spark, stage, policies, run, max_files=1)
+    one = refresh_curated_claims_stream(spark, stage, policies, StreamRun(os.path.join(work, "one"), buckets=3))
+    found = multiset(many["curated_claims"].current(), drop)
+    assert found == multiset(one["curated_claims"].current(), drop)
+    os.symlink(policies_path, os.path.join(work, "policy_rows.parquet"))
+    os.symlink(part, os.path.join(work, "claim_lines.parquet"))
+    assert found == _versions_by_load(spark, work)
+    first = one["validated_claims"].current().select("claim_id", "_loaded_at", "_row_number")
+    assert multiset(many["validated_claims"].current().select(*first.columns)) == multiset(first)
+
+
+def test_entities_as_one_table(spark, sf0001, work):
+    targets = refresh_curated_stream(spark, tables.table_path(sf0001, "policy_rows"), StreamRun(os.path.join(work, "run"), buckets=3))
+    rows = entity_rows({n: t.current() for n, t in targets.items()})
+    assert rows.count() == rows.select("entity", "entity_id").distinct().count()
+    assert {r["entity"]: r["count"] for r in rows.groupBy("entity").count().collect()} == {
+        n: targets[f"curated_{t}"].current().count() for n, t in (("customer", "customers"), ("address", "addresses"), ("agent", "agents"))}

@@ -130,34 +130,24 @@ def claim_fields(records: DataFrame, address_key: str = "structured_address") ->
     return records.select(*fields, "_source_file", "_row_number", "_element_index", "_loaded_at")
 
 
-def validate_claims_split(records: DataFrame, validated_policies: DataFrame,
-                          now: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """``(validated, rejects)`` for claims: latest record per claim id; a NULL policy
-    number rejects the key."""
-    now = now or session.run_timestamp()
-    flat = claim_fields(records).filter(F.col("claim_id").isNotNull())
-    latest = latest_per_key(flat, ["claim_id"], CLAIM_ORDER)
-    rejects = latest.filter(F.col("policy_number").isNull()).withColumn("reason", F.lit("MISSING_POLICY_NUMBER"))
-    kept = latest.filter(F.col("policy_number").isNotNull())
-    incurred = parse_decimal("total_incurred", 14, 2)
-    paid = parse_decimal("total_paid", 14, 2)
-    typed = kept.select(
+def judge_claims(latest: DataFrame, validated_policies: DataFrame, now: str) -> DataFrame:
+    """Type and judge claim records that name a policy."""
+    typed = latest.select(
         "claim_id", "policy_number", "customer_id",
         F.upper("state").alias("state"), title_words("city").alias("city"), "zip",
         F.upper("claim_type").alias("claim_type"),
         parse_date_strict("incident_date").alias("incident_date"),
         parse_timestamp("fnol_datetime", trim=False).alias("fnol_datetime"),
         F.upper("status").alias("status"), F.upper("report_channel").alias("report_channel"),
-        incurred.alias("total_incurred"), paid.alias("total_paid"),
+        parse_decimal("total_incurred", 14, 2).alias("total_incurred"),
+        parse_decimal("total_paid", 14, 2).alias("total_paid"),
         "_loaded_at", "_source_file", "_row_number", "_element_index",
     )
-    joined = flag_exists(typed, validated_policies, "policy_number", "__match")
     dates_ok = V.valid_claim_dates("incident_date", "fnol_datetime")
     amounts_ok = V.valid_claim_amounts("total_paid", "total_incurred")
-    out = joined.withColumns({
+    return flag_exists(typed, validated_policies, "policy_number", "has_matching_policy").withColumns({
         "is_valid_dates": dates_ok,
         "is_valid_amounts": amounts_ok,
-        "has_matching_policy": F.col("__match"),
         "is_valid_record": dates_ok & amounts_ok,
         "validation_errors": V.validation_errors([
             ("INVALID_DATES", dates_ok),
@@ -166,8 +156,22 @@ def validate_claims_split(records: DataFrame, validated_policies: DataFrame,
             ("NEGATIVE_PAID", F.col("total_paid") >= 0),
         ]),
         "_validated_at": session.ts_literal(now),
-    })
-    return out.select(*VALIDATED_CLAIM_COLUMNS), rejects
+    }).select(*VALIDATED_CLAIM_COLUMNS)
+
+
+def split_unlinked(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(kept, rejects)``: a claim without a policy number is rejected."""
+    rejects = latest.filter(F.col("policy_number").isNull()).withColumn("reason", F.lit("MISSING_POLICY_NUMBER"))
+    return latest.filter(F.col("policy_number").isNotNull()), rejects
+
+
+def validate_claims_split(records: DataFrame, validated_policies: DataFrame,
+                          now: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(validated, rejects)`` for claims: latest record per claim id; a NULL policy
+    number rejects the key."""
+    flat = claim_fields(records).filter(F.col("claim_id").isNotNull())
+    kept, rejects = split_unlinked(latest_per_key(flat, ["claim_id"], CLAIM_ORDER))
+    return judge_claims(kept, validated_policies, now or session.run_timestamp()), rejects
 
 
 # ---- jobs over a data folder -------------------------------------------------------------
