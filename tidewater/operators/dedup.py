@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def _cols(xs):
-    return [F.col(x) if isinstance(x, str) else x for x in xs]
+from tidewater.session import new_run_dir
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -33,25 +31,23 @@ def flag_repeats(df: DataFrame, partition: list[str], order: list[str], name: st
     (NULLs first); rows not ``eligible`` are never flagged. When the first row has exact
     copies, exactly one of them is left unflagged.
 
-    The first row per partition comes from a partial aggregate (one row per key and
-    task before the shuffle) joined back on the key, so a hot key never lands whole in
-    one task; adaptive execution splits the skewed side of the join. Copies of a first
-    row are collapsed by a second partial aggregate and re-expanded, so no row id (which
-    could differ between two reads of a shuffle) is needed.
+    The rows are written to shared storage once, so whatever made them runs once, and their
+    place in the written files tells copies apart. Only keys that occur more than once take
+    part in the join that follows, so it is small; a hot key costs one row per task there.
+    Rows that are not eligible are spread over all tasks.
     """
-    cols = df.columns
-    eligible = F.lit(True) if eligible is None else eligible
-    tagged = df.withColumn("__elig", F.coalesce(eligible, F.lit(False)))
-    pos = F.struct(*[F.col(o).alias(f"p{i}") for i, o in enumerate(order)])
-    firsts = tagged.filter("__elig").groupBy(*partition).agg(F.min(pos).alias("__first"))
-    cond = [tagged[p].eqNullSafe(firsts[p]) for p in partition]
-    j = tagged.join(firsts, on=cond, how="left").select(tagged["*"], firsts["__first"])
-    is_first = F.col("__elig") & pos.eqNullSafe(F.col("__first"))
-    rest = j.filter(~is_first).withColumn(name, F.col("__elig")).select(*cols, name)
-    copies = j.filter(is_first).groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
-    firsts_out = (copies.withColumn("__i", F.explode(F.sequence(F.lit(1), F.col("__n").cast("int"))))
-                  .withColumn(name, F.col("__i") > 1).select(*cols, name))
-    return rest.unionByName(firsts_out)
+    cols, spark = df.columns, df.sparkSession
+    eligible = F.lit(True) if eligible is None else F.coalesce(eligible, F.lit(False))
+    tagged, folder = df.withColumn("__elig", eligible), new_run_dir(spark, "rows")
+    tagged.write.parquet(folder)
+    place = F.struct(*order, F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    rows = spark.read.schema(tagged.schema).parquet(folder).select("*", place.alias("__pos"))
+    firsts = (rows.filter("__elig").groupBy(*[F.col(p).alias(f"__k{i}") for i, p in enumerate(partition)])
+              .agg(F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__n")).filter("__n > 1").withColumn("__s", F.lit(0).cast("bigint")))
+    spread = F.when(F.col("__elig"), F.lit(0)).otherwise(1 + F.pmod(F.xxhash64("__pos"), F.lit(1 << 20)))
+    cond = [F.col(p).eqNullSafe(F.col(f"__k{i}")) for i, p in enumerate(partition)] + [spread == F.col("__s")]
+    return rows.join(firsts, on=cond, how="left").select(
+        *cols, F.coalesce(F.col("__pos") != F.col("__first"), F.lit(False)).alias(name))
 
 
 def require_keys(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -83,8 +83,9 @@ def clean_claims_stream(spark: SparkSession, source: str, run: StreamRun, trigge
     The silver table therefore has one part per load: when more rows of a load arrive, its
     flags are judged anew over all of its rows and the part is replaced."""
     schema = spark.read.parquet(source).schema
-    sample = silver.clean_claims(flatten_claims(split_claim_lines(spark.createDataFrame([], schema), keep_line=True)[0]))
-    target = PartTable(spark, run.out("silver_claims"), select_ddl(sample), "load", keep=None)
+    records, _ = split_claim_lines(spark.createDataFrame([], schema), keep_line=True)
+    sample = silver.clean_claim_fields(flatten_claims(records)).withColumn("is_duplicate", F.lit(True))
+    target = PartTable(spark, run.out("silver_claims"), select_ddl(sample.select(*silver.SILVER_CLAIM_ORDER)), "load", keep=None)
     quarantine = AppendOnlyTable(spark, run.out("quarantine_claim_lines"))
     load = F.date_format("_loaded_at", "yyyyMMddHHmmssSSSSSS")
 

@@ -27,6 +27,16 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()] if fs.exists(p) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    return spark.read.text(path, wholetext=True).first()[0]
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path + "/_SUCCESS")
     return bool(fs.exists(p))
@@ -91,9 +101,8 @@ class PartTable:
         return f"{self.root}/_manifests/{batch_id}.json"
 
     def _batches(self) -> list[int]:
-        fs, path = _fs(self.spark, f"{self.root}/_manifests")
-        names = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
-        return sorted(int(n.removesuffix(".json")) for n in names if n.endswith(".json") and n[0].isdigit())
+        names = list_files(self.spark, f"{self.root}/_manifests")
+        return sorted(int(n.removesuffix(".json")) for n in names if n.removesuffix(".json").isdigit())
 
     def is_applied(self, batch_id: int) -> bool:
         return batch_id in self._batches()
@@ -103,7 +112,7 @@ class PartTable:
         known = [b for b in self._batches() if batch_id is None or b <= batch_id]
         if not known:
             return {}
-        return json.loads(self.spark.read.text(self._manifest_path(known[-1]), wholetext=True).first()[0])
+        return json.loads(read_text(self.spark, self._manifest_path(known[-1])))
 
     def read(self, only: list[str] | None = None, as_of: int | None = None) -> DataFrame:
         """The rows of all parts, or of those in ``only``."""
