@@ -134,6 +134,7 @@ def _principal(spark: SparkSession, data_dir: str, user_name: str) -> Principal:
 
 POLICY_VIEW = ["policy_number", "customer_id", "agent_id", "policy_type", "effective_date", "expiration_date",
                "annual_premium", "policy_status", "renewal_flag", "payment_frequency"]
+ADDRESS_VIEW = ["customer_id", "street_address", "city", "state", "zip"]
 CUSTOMER_VIEW = ["customer_id", "first_name", "last_name", "ssn", "marital_status", "email", "phone"]
 
 
@@ -154,6 +155,13 @@ def customers_for_user(spark: SparkSession, data_dir: str, user_name: str = "AGT
     return mask_contacts(visible_customers(b.customers(), b.policies(), p), p).select(*CUSTOMER_VIEW)
 
 
+def addresses_for_user(spark: SparkSession, data_dir: str, user_name: str = "AGT_USER_00042") -> DataFrame:
+    """Addresses follow their customers: who may see a customer sees the address too."""
+    p = _principal(spark, data_dir, user_name)
+    b = GoldBuild(spark, data_dir)
+    return visible_customers(b.addresses(), b.policies(), p).select(*ADDRESS_VIEW)
+
+
 def agents_for_user(spark: SparkSession, data_dir: str, user_name: str = "AGT_USER_00042") -> DataFrame:
     p = _principal(spark, data_dir, user_name)
     return visible_agents(GoldBuild(spark, data_dir).agents(), p).select("agent_id", "agency_name", "agency_region")

@@ -11,9 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater import session, tables
 from tidewater.functions.checks import failed
+from tidewater.functions.repair import map_aliases
+from tidewater.functions.text import title_words, trimmed
+from tidewater.operators.dedup import latest_per_key
 from tidewater.operators.sequence import running_within_groups
+from tidewater.plans import validated as VAL
 from tidewater.plans.curated import CuratedBuild, valid_only
+from tidewater.sources.ndjson import load_claim_records
 
 
 def percent(part: Column, whole: Column, precision: int = 5) -> Column:
@@ -161,6 +167,57 @@ def policy_only_claim_only_table(validated_policies: DataFrame, validated_claims
     return policy_only.unionByName(claim_only)
 
 
+def claim_speed_by_cohort_table(attachment: DataFrame) -> DataFrame:
+    """Claim rate and mean days to the first claim, for new customers and existing ones."""
+    g = attachment.groupBy("cohort").agg(
+        F.count(F.lit(1)).alias("policies"), F.count("days_to_first_claim").alias("policies_with_claim"),
+        F.avg("days_to_first_claim").alias("mean_days_to_first_claim"))
+    return g.select("cohort", "policies", "policies_with_claim",
+                    percent(F.col("policies_with_claim"), F.col("policies")).alias("claim_rate_pct"), "mean_days_to_first_claim")
+
+
+SEGMENT_LEVELS = {0: "REGION_TYPE", 1: "REGION", 2: "TYPE", 3: "TOTAL"}
+
+
+def loss_ratio_by_segment_table(policies: DataFrame, agents: DataFrame, claims: DataFrame) -> DataFrame:
+    """Premium, claims and loss ratio per region and policy type, with subtotals.
+
+    Claims are added up per policy before they meet the policies, so each premium counts
+    once, and a policy with very many claims is one row by then. All four levels come from
+    one pass.
+    """
+    region = agents.select("agent_id", F.when(F.col("agency_region") != "", F.upper("agency_region")).alias("agency_region"))
+    losses = claims.groupBy("policy_number").agg(F.count(F.lit(1)).alias("claims"), F.sum("total_incurred").alias("incurred"),
+                                                 F.sum("total_paid").alias("paid"))
+    book = (policies.select("policy_number", "agent_id", "policy_type", "annual_premium")
+            .join(region, "agent_id", "left").join(losses, "policy_number", "left"))
+    levels = [["agency_region", "policy_type"], ["agency_region"], ["policy_type"], []]
+
+    def total(c: str, precision: int) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast(f"decimal({precision},2)")
+
+    g = book.groupingSets(levels, "agency_region", "policy_type").agg(
+        F.grouping_id().alias("__level"), F.count(F.lit(1)).alias("policies"), total("annual_premium", 22).alias("total_premium"),
+        F.coalesce(F.sum("claims"), F.lit(0)).alias("claims"), total("incurred", 24).alias("total_incurred"), total("paid", 24).alias("total_paid"))
+    name = F.element_at(F.create_map(*(F.lit(x) for pair in SEGMENT_LEVELS.items() for x in pair)), F.col("__level").cast("int"))
+    ratio = F.try_divide(F.col("total_paid").cast("double"), F.col("total_premium").cast("double"))
+    return g.select(name.alias("level"), "agency_region", "policy_type", "policies", "total_premium", "claims", "total_incurred",
+                    "total_paid", ratio.alias("loss_ratio"))
+
+
+HOME_FIELDS = {"home_state": "$.address.state", "home_city": "$.address.city"}
+
+
+def severity_by_home_address(records: DataFrame, k: int = 3) -> DataFrame:
+    """Per state, the cities ranked 1..k by total paid, located by each claim's ``address``."""
+    named = VAL.claim_fields(records, more=HOME_FIELDS).filter(F.col("claim_id").isNotNull())
+    latest, _ = VAL.split_unlinked(latest_per_key(named, ["claim_id"], VAL.CLAIM_ORDER))
+    state, city = F.upper(map_aliases("home_state")), title_words(trimmed("home_city"))
+    placed = latest.select("claim_id", F.when(state != "", state).alias("state"), F.when(city != "", city).alias("city"))
+    judged = VAL.judge_claims(latest, latest.limit(0), session.run_timestamp()).drop("state", "city")
+    return top_cities_claim_severity_table(judged.join(placed, "claim_id"), k)
+
+
 # ---- jobs over a data folder -------------------------------------------------------------
 
 def agent_contact_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,6 +256,18 @@ def policy_only_claim_only(spark: SparkSession, data_dir: str) -> DataFrame:
     return policy_only_claim_only_table(b.validated_policies, b.validated_claims)
 
 
+def claim_speed_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return claim_speed_by_cohort_table(onboarding_attachment(spark, data_dir))
+
+
+def loss_ratio_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = CuratedBuild(spark, data_dir)
+    return loss_ratio_by_segment_table(b.policies(), b.agents(), b.claims())
+
+
+def top_cities_claim_severity_by_address_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return severity_by_home_address(load_claim_records(tables.claim_lines(spark, data_dir)))
+
 
 # Reference SQL (DuckDB) over a ``validated_policies`` view.
 AGENT_CONTACT_QUALITY_SQL = r"""
@@ -296,3 +365,36 @@ SELECT state, city, CAST(claims AS BIGINT) AS claims, CAST(total_paid AS DECIMAL
   CAST(total_paid AS DOUBLE) / claims AS avg_paid, rank_in_state
 FROM r WHERE rank_in_state <= 3
 """
+
+# Reference SQL (DuckDB) for the segments over views of the curated tables.
+LOSS_RATIO_BY_SEGMENT_SQL = r"""
+WITH losses AS (SELECT policy_number, count(*) AS claims, sum(total_incurred) AS incurred, sum(total_paid) AS paid
+                FROM curated_claims GROUP BY policy_number),
+book AS (SELECT upper(nullif(a.agency_region, '')) AS agency_region, p.policy_type, p.annual_premium, l.*
+         FROM curated_policies p LEFT JOIN curated_agents a USING (agent_id) LEFT JOIN losses l ON l.policy_number = p.policy_number)
+SELECT CASE grouping_id(agency_region, policy_type) WHEN 0 THEN 'REGION_TYPE' WHEN 1 THEN 'REGION' WHEN 2 THEN 'TYPE' ELSE 'TOTAL' END AS level,
+  agency_region, policy_type, count(*) AS policies, coalesce(sum(annual_premium), 0) AS total_premium, CAST(coalesce(sum(claims), 0) AS BIGINT) AS claims,
+  coalesce(sum(incurred), 0) AS total_incurred, coalesce(sum(paid), 0) AS total_paid,
+  CAST(coalesce(sum(paid), 0) AS DOUBLE) / nullif(CAST(sum(annual_premium) AS DOUBLE), 0) AS loss_ratio
+FROM book GROUP BY GROUPING SETS ((agency_region, policy_type), (agency_region), (policy_type), ())
+HAVING count(*) > 0
+"""
+
+# Reference SQL (DuckDB) for the cohorts over an ``onboarding`` view of the customer timelines.
+CLAIM_SPEED_BY_COHORT_SQL = r"""
+SELECT cohort, count(*) AS policies, count(days_to_first_claim) AS policies_with_claim,
+  round(CAST(100 * count(days_to_first_claim) AS DECIMAL(20,6)) / count(*), 2) AS claim_rate_pct, avg(days_to_first_claim) AS mean_days_to_first_claim
+FROM onboarding GROUP BY cohort
+"""
+
+# Reference SQL (DuckDB) for the cities over ``validated_claims`` and ``silver_claims`` views,
+# whose rows meet by their lineage.
+TOP_CITIES_BY_HOME_ADDRESS_SQL = r"""
+WITH home AS (SELECT DISTINCT _source_file, _loaded_at, _row_number, _element_index, nullif(upper(state), '') AS state,
+                """ + VAL._title_sql("nullif(city, '')") + r""" AS city FROM silver_claims),
+g AS (SELECT h.state, h.city, count(*) AS claims, sum(v.total_paid) AS total_paid
+      FROM validated_claims v JOIN home h USING (_source_file, _loaded_at, _row_number, _element_index)
+      WHERE v.is_valid_record GROUP BY h.state, h.city)
+SELECT *, total_paid::DOUBLE / claims AS avg_paid, CAST(rank() OVER (PARTITION BY state ORDER BY total_paid DESC) AS INTEGER) AS rank_in_state
+FROM g QUALIFY rank_in_state <= 3
+"""

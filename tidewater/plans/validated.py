@@ -122,11 +122,13 @@ CLAIM_TEXT_FIELDS = ["claim_id", "policy_number", "customer_id", "claim_type", "
                      "fnol_datetime", "status", "report_channel", "total_incurred", "total_paid"]
 
 
-def claim_fields(records: DataFrame, address_key: str = "structured_address") -> DataFrame:
-    """Text fields of each raw record; the address from ``address_key``."""
+def claim_fields(records: DataFrame, address_key: str = "structured_address", more: dict[str, str] | None = None) -> DataFrame:
+    """Text fields of each raw record; the address from ``address_key``. ``more`` names
+    further columns and the paths that they are read from."""
     v = F.col("raw_data")
     fields = [field_text(v, f"$.{f}").alias(f) for f in CLAIM_TEXT_FIELDS]
     fields += [field_text(v, f"$.{address_key}.{f}").alias(f) for f in ("state", "city", "zip")]
+    fields += [field_text(v, path).alias(name) for name, path in (more or {}).items()]
     return records.select(*fields, "_source_file", "_row_number", "_element_index", "_loaded_at")
 
 

@@ -53,6 +53,12 @@ def with_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return parsed.withColumn("__records", _records(F.col("__v"), F.col(line_col))).drop("__v", "__closed")
 
 
+def explode_records(parsed: DataFrame) -> DataFrame:
+    """One row per record of the lines that ``with_records`` parsed."""
+    out = parsed.select(F.posexplode("__records").alias("_element_index", "raw_data"), "_source_file", "_row_number", "_loaded_at")
+    return out.select("raw_data", "_source_file", "_row_number", F.col("_element_index").cast("int"), "_loaded_at")
+
+
 def load_claim_records(lines: DataFrame, line_col: str = "line", keep_line: bool = False) -> DataFrame:
     """Records of the loadable lines: ``raw_data variant`` plus lineage and
     ``_element_index`` (0-based position in the line's array). ``keep_line`` also keeps
@@ -61,9 +67,7 @@ def load_claim_records(lines: DataFrame, line_col: str = "line", keep_line: bool
     lineage = [c for c in lines.columns if c != line_col]
     r = with_records(lines, line_col).filter(F.col("__records").isNotNull())
     if not keep_line:
-        out = r.select(F.posexplode("__records").alias("_element_index", "raw_data"), *lineage)
-        return out.select("raw_data", "_source_file", "_row_number", F.col("_element_index").cast("int"),
-                          "_loaded_at")
+        return explode_records(r)
     line = F.col(line_col)
     is_array = F.substring(F.regexp_replace(line, r"\A\s+", ""), 1, 1) == F.lit("[")
     texts = F.when(is_array, F.from_json(line, "array<string>")).otherwise(F.array(line))
