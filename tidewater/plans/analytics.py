@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidewater import session
 from tidewater.operators.anomalies import flag_iqr_outliers
 from tidewater.plans.curated import CuratedBuild
+from tidewater.sources.sinks import build_table
 
 FEATURE_AS_OF = _dt.date(2025, 1, 1)
 
@@ -126,4 +127,4 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     b = CuratedBuild(spark, data_dir)
-    return train_and_score(b.policies(), b.claims())
+    return build_table("claim_scores", train_and_score(b.policies(), b.claims()))

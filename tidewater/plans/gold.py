@@ -16,6 +16,7 @@ from tidewater import session
 from tidewater.operators.conform import missing, overflows, split_conforming
 from tidewater.operators.dedup import latest_per_key, require_keys
 from tidewater.plans import silver
+from tidewater.sources.sinks import build_table
 
 POLICY_ORDER = ["_loaded_at", "_row_number", "_source_file"]
 CLAIM_ORDER = ["_loaded_at", "_row_number", "_source_file", "_element_index"]
@@ -142,23 +143,24 @@ def conformance_rejects(silver_policies: DataFrame) -> DataFrame:
 # ---- jobs over a data folder -------------------------------------------------------------
 
 def build_gold_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold_customers(silver.build_silver_policies(spark, data_dir))
+    return build_table("gold_customers", gold_customers(silver.build_silver_policies(spark, data_dir)))
 
 
 def build_gold_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold_addresses(silver.build_silver_policies(spark, data_dir))
+    return build_table("gold_addresses", gold_addresses(silver.build_silver_policies(spark, data_dir)))
 
 
 def build_gold_agents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold_agents(silver.build_silver_policies(spark, data_dir))
+    return build_table("gold_agents", gold_agents(silver.build_silver_policies(spark, data_dir)))
 
 
 def build_gold_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold_policies(silver.build_silver_policies(spark, data_dir))
+    rows = silver.build_silver_policies(spark, data_dir)
+    return build_table("gold_policies", gold_policies(rows), rejected_policies=conformance_rejects(rows))
 
 
 def build_gold_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold_claims(silver.build_silver_claims(spark, data_dir))
+    return build_table("gold_claims", gold_claims(silver.build_silver_claims(spark, data_dir)))
 
 
 def policy_conformance_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,21 +170,16 @@ def policy_conformance_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_full_build(spark: SparkSession, silver_policies: DataFrame, silver_claims: DataFrame, out_root: str,
                      executed_by: str, executed_role: str, now: str | None = None) -> str:
     """Write the five gold tables under ``out_root`` and append one audit entry per
-    table to ``out_root/audit_log``. Returns the audit path."""
+    table to ``out_root/audit_log``. Returns the audit path. Pass stored silver tables, as
+    the silver jobs return them: each is read more than once."""
     from concurrent.futures import ThreadPoolExecutor, as_completed
 
     from tidewater.operators.audit import append_entry, write_and_count
 
     now = now or session.run_timestamp()
     audit_path = f"{out_root}/audit_log"
-    # Silver is written once and the gold builds read it back, so the raw files are
-    # parsed and cleaned once for all five tables.
-    silver_policies.write.mode("overwrite").parquet(f"{out_root}/silver_policies")
-    silver_claims.write.mode("overwrite").parquet(f"{out_root}/silver_claims")
-    sp = spark.read.parquet(f"{out_root}/silver_policies")
-    sc = spark.read.parquet(f"{out_root}/silver_claims")
-    built = [(e, build_entity(e, sp, now)) for e in POLICY_ENTITIES]
-    built.append((CLAIMS, build_entity(CLAIMS, sc, now)))
+    built = [(e, build_entity(e, silver_policies, now)) for e in POLICY_ENTITIES]
+    built.append((CLAIMS, build_entity(CLAIMS, silver_claims, now)))
     # The five tables are independent: their writes run as concurrent Spark jobs, and
     # each audit entry is appended by this thread as its write finishes.
     with ThreadPoolExecutor(max_workers=len(built)) as pool:

@@ -18,7 +18,9 @@ from tidewater.operators import quality as Q
 from tidewater.operators.joins import matched_rows, orphan_rows, unmatched_rows
 from tidewater.plans import gold, silver
 from tidewater.plans.curated import CuratedBuild
+from tidewater.sources.sinks import build_table
 
+ENTITY_TABLES = ("customers", "addresses", "agents", "policies", "claims")
 DASHED_SSN = "[0-9]{3}-[0-9]{2}-[0-9]{4}"
 
 
@@ -343,12 +345,13 @@ def orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_gold_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     b = GoldBuild(spark, data_dir)
-    return verify_gold_tables(b.customers(), b.addresses(), b.agents(), b.policies(), b.claims())
+    return verify_gold_tables(*(build_table(f"gold_{n}", getattr(b, n)()) for n in ENTITY_TABLES))
 
 
 def verify_curated_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     b = CuratedBuild(spark, data_dir)
-    return verify_curated_tables(b.customers(), b.addresses(), b.agents(), b.policies(), b.claims())
+    b.validated_policies = build_table("validated_policies", b.validated_policies)
+    return verify_curated_tables(*(build_table(f"curated_{n}", getattr(b, n)()) for n in ENTITY_TABLES))
 
 
 def claims_with_policy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tidewater.functions.text import title_words, trimmed
 from tidewater.operators.dedup import latest_per_key
 from tidewater.operators.joins import flag_exists
 from tidewater.sources.ndjson import load_claim_records
+from tidewater.sources.sinks import upsert_table
 from tidewater.functions.jsontext import field_text
 
 POLICY_ORDER = ["_loaded_at", "_row_number", "_source_file"]
@@ -184,7 +185,8 @@ def policy_validation_flags_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def validate_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated policies: latest standardised version of every policy with its flags."""
-    return validate_policies_table(tables.policy_rows(spark, data_dir))
+    good, rejects = validate_policies_split(tables.policy_rows(spark, data_dir))
+    return upsert_table("validated_policies", good, "policy_number", rejects)
 
 
 def validate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +194,8 @@ def validate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     now = session.run_timestamp()
     policies = validate_policies_table(tables.policy_rows(spark, data_dir), now)
     records = load_claim_records(tables.claim_lines(spark, data_dir))
-    return validate_claims_split(records, policies, now)[0]
+    good, rejects = validate_claims_split(records, policies, now)
+    return upsert_table("validated_claims", good, "claim_id", rejects)
 
 
 def policy_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

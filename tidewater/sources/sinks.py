@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.session import new_run_dir
-from tidewater.streaming.store import list_files, read_text, write_text
+from tidewater.streaming.store import KeyedTable, list_files, read_text, select_ddl, write_text
 
 
 def replace_table(df: DataFrame, path: str) -> None:
@@ -64,3 +64,13 @@ def build_table(name: str, df: DataFrame, **beside: DataFrame) -> DataFrame:
     stored = layer.write(name, df)
     layer.publish()
     return stored
+
+
+def upsert_table(name: str, df: DataFrame, key: str, rejects: DataFrame | None = None) -> DataFrame:
+    """Like ``build_table``, for a table that later batches are merged into: it is bucketed by ``key``."""
+    root = new_run_dir(df.sparkSession, name)
+    if rejects is not None:
+        append_table(rejects, f"{root}/rejected")
+    table = KeyedTable(df.sparkSession, f"{root}/{name}", select_ddl(df), key)
+    table.merge(df, 0)
+    return table.current()
