@@ -34,8 +34,9 @@ def test_language_of_unseen_texts(spark, odd_documents, no_documents):
     assert all((odd[k]["lang_pred"], odd[k]["score"]) == ("und", 0.0) for k in (4, 5, 6, 9))
     assert all(0 < odd[k]["score"] <= 1 and odd[k]["lang_pred"] in COMMON for k in (1, 7, 10, 12))
     assert language_id.identify(no_documents, model).collect() == []
-    with pytest.raises(ValueError):
-        language_id.fit(df.where("lang IS NULL"))
+    for unlabelled in (df.where("lang IS NULL"), df.limit(0)):
+        found = language_id.identify(odd_documents, language_id.fit(unlabelled)).collect()
+        assert len(found) == odd_documents.count() and {(r["lang_pred"], r["score"]) for r in found} == {("und", 0.0)}
 
 
 def test_severity_follows_the_grades(spark, odd_documents, no_documents):

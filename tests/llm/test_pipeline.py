@@ -32,3 +32,20 @@ def test_run_returns_packed_pieces(spark, data_root):
     assert packed.where("piece = 0").count() > 0
     assert packed.where("octet_length(ids) = 4 * length").count() == packed.count()
     assert packed.groupBy("sequence_id").agg({"length": "sum"}).where("`sum(length)` > 1024").count() == 0
+
+
+def test_odd_documents_pass_all_stages(spark, odd_documents, no_documents, tmp_path):
+    """Null, blank and very long texts, a repeated row, and a column that stages use themselves."""
+    spark.createDataFrame([(1, 0, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    named = odd_documents.selectExpr("*", "if(doc_id < 8, 'xx', null) AS lang", "'web' AS source", "length(text) AS n_chars", "'mine' AS removed")
+    for docs in (named, named.limit(0)):
+        columns = docs.columns
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            kept = stage(spark, docs, str(tmp_path))
+            assert kept.columns == columns, name
+            docs = spark.createDataFrame(kept.collect(), kept.schema)
+        rows = docs.collect()
+        assert all(r["score"] == "kept?" and r["removed"] == "mine" and r["text"].strip() for r in rows)
+        assert len({r["doc_id"] for r in rows}) == len(rows)
+        assert corpus_pipeline.packed(spark, docs, "").select("doc_id").distinct().count() == len(rows)
+    assert named.limit(0).count() == len(rows) == 0

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -147,3 +148,14 @@ def test_scores_of_odd_and_no_rows(odd_documents, odd_rows, no_documents):
     nothing_learnt = ngram_lm.score_texts(odd_documents.withColumn("learn", F.lit(None).cast("boolean"))).collect()
     assert all(r["n_known"] == 0 and math.isfinite(r["score"]) for r in nothing_learnt)
     assert ngram_lm.score_texts(no_documents.withColumn("learn", F.lit(True))).collect() == []
+
+
+def test_packing_encodes_as_tokenizers_does(spark, tokenizer_dir, odd_rows):
+    # Text made up to break splitters: a million spaces, one endless word, the end mark, control characters.
+    texts = [" " * 1_000_000, " " * 999_999 + "x", "ab" * 50_000, "a <|endoftext|> b", "\x00\x7f\xad\xa0 \r\n\t x", *(t or "" for _, t in odd_rows)]
+    definition = packing.read_vocabulary(packing.VOCABULARY_FILE, tokenizer_dir).decode()
+    encode, reference = packing.byte_level_encoder(definition), tokenizers.Tokenizer.from_str(definition)
+    for text in texts:
+        assert encode(text) == reference.encode(text, add_special_tokens=False).ids
+    found = packing.pack(spark.createDataFrame([(1, texts[0])], "doc_id long, text string"), tokenizer_dir)
+    assert found.agg({"length": "sum"}).first()[0] == len(encode(texts[0])) + 1

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.textbytes import quoted
+from tidewater.llm.textbytes import frugal, quoted
 
 BLOCK_BYTES = 1 << 23
 PACK_BYTES = 1 << 24
@@ -87,7 +87,7 @@ def deal_into_blocks(documents: DataFrame, blocks: int) -> DataFrame:
             yield flush()
 
     keyed = documents.select(block_of(blocks).alias("block"), *(F.col(quoted(n)) for n in names))
-    return keyed.mapInArrow(pack, "block long, rows binary").repartition(blocks, "block")
+    return keyed.mapInArrow(frugal(pack), "block long, rows binary").repartition(blocks, "block")
 
 
 def unpack_rows(packed: pa.ChunkedArray) -> pa.Table:

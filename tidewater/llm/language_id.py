@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
-from tidewater.llm.textbytes import quoted, text_slices, with_text_columns
+from tidewater.llm.textbytes import frugal, quoted, text_slices, with_text_columns
 from tidewater.tables import read_table
 
 BUCKETS = 1 << 16
@@ -78,13 +78,14 @@ def fit(df: DataFrame, text: str = "text", language: str = "lang", max_texts: in
 
     Trains on a sample of about ``max_texts`` whole texts, chosen by hash of their
     content; rows without a text or label take no part. The counts that reach the
-    driver are bounded by languages x buckets. Raises ValueError when nothing is labelled.
+    driver are bounded by languages x buckets. When nothing is labelled, the model knows
+    no language, and ``identify`` finds every text undetermined.
     """
     labelled = df.select(F.col(quoted(text)).cast("string").alias("text"), F.col(quoted(language)).cast("string").alias("lang"))
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
     priors = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not priors:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.zeros(0), np.zeros((BUCKETS + 1, 0), dtype=np.float32))
     total = sum(priors.values())
     share = min(1.0, max_texts / total)
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) <= F.lit(int(share * 1_000_003))) if share < 1 else labelled
@@ -104,7 +105,7 @@ def fit(df: DataFrame, text: str = "text", language: str = "lang", max_texts: in
             at = np.flatnonzero(held[:BUCKETS])
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array(at), pa.array(held[at])], names=["lang", "bucket", "n"])
 
-    counts = sample.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = sample.mapInArrow(frugal(count), "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(priors)
     at = {name: k for k, name in enumerate(languages)}
     table = np.full((BUCKETS, len(languages)), smoothing)
@@ -125,6 +126,8 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text", keep: list
 
     def kernel(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
         m = shared.value
+        if not m.languages:
+            return [pa.array([UNDETERMINED] * (len(offsets) - 1)), pa.array(np.zeros(len(offsets) - 1))]
         grams, ends, letters = _grams(data, offsets)
         scores = np.tile(m.log_prior, (len(letters), 1))
         filled = np.flatnonzero(np.diff(ends))

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
 from tidewater.llm.components import connected_components, written
 from tidewater.llm.keyfilter import key_filter, may_contain
-from tidewater.llm.textbytes import binary_rows, mix, quoted, shingle_hashes, text_slices, with_text_columns, word_hashes
+from tidewater.llm.textbytes import binary_rows, frugal, mix, quoted, shingle_hashes, text_slices, with_text_columns, word_hashes
 from tidewater.session import new_run_dir
 from tidewater.tables import read_table
 
@@ -123,7 +123,7 @@ def plausible_pairs(pairs: DataFrame, sketches: DataFrame, similarity: float) ->
             left = _plausible(_values(batch.column(2)), _values(batch.column(3)), least)
             yield pa.RecordBatch.from_arrays([batch.column(k).take(pa.array(left)) for k in (0, 1)], names=["a", "b"])
 
-    return held.mapInArrow(run, "a long, b long")
+    return held.mapInArrow(frugal(run), "a long, b long")
 
 
 def plausible_across(rows: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
@@ -161,7 +161,7 @@ def plausible_across(rows: DataFrame, sketches: DataFrame, similarity: float) ->
             yield pa.RecordBatch.from_arrays([*batch.columns[1:4], *lists], names=["bucket", "block", "block_2", "a", "b"]).filter(keep)
 
     return (blocks.join(other, "bucket").where("block <= block_2").select("band", "bucket", "block", "block_2", "x", "y")
-            .mapInArrow(run, "bucket long, block long, block_2 long, a array<long>, b array<long>"))
+            .mapInArrow(frugal(run), "bucket long, block long, block_2 long, a array<long>, b array<long>"))
 
 
 def shingle_sets(documents: DataFrame, wanted: DataFrame, shingle: int, folder: str) -> DataFrame:
@@ -178,7 +178,7 @@ def shingle_sets(documents: DataFrame, wanted: DataFrame, shingle: int, folder:
             for i, j, data, offsets in text_slices(batch.column(2)):
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, j - i), binary_rows(*_sets(data, offsets, shingle))], names=["doc_id", "items"])
 
-    sets = documents.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("doc_id"), "text").mapInArrow(run, "doc_id long, items binary")
+    sets = documents.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("doc_id"), "text").mapInArrow(frugal(run), "doc_id long, items binary")
     return written(sets.join(wanted, "doc_id", "left_semi"), folder)
 
 
@@ -199,7 +199,7 @@ def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             good = pa.array([_overlap_enough(a, b, percent) for a, b in zip(x, y)], pa.bool_())
             yield batch.select(["a", "b"]).filter(good)
 
-    return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "a_items", "b_items").mapInArrow(run, "a long, b long")
+    return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "a_items", "b_items").mapInArrow(frugal(run), "a long, b long")
 
 
 def verified_across(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -216,7 +216,7 @@ def verified_across(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFra
                 good = pa.array([_overlap_enough(items[x], items[y], percent) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())
                 yield pa.RecordBatch.from_arrays([a.filter(good), b.filter(good)], names=["a", "b"])
 
-    return held.mapInArrow(run, "a long, b long")
+    return held.mapInArrow(frugal(run), "a long, b long")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int = 80, text: str = "text") -> DataFrame:

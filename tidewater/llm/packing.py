@@ -8,36 +8,63 @@ is used as often as its pieces last.
 
 from __future__ import annotations
 
+import json
 import os
-from base64 import b64decode
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import written
-from tidewater.llm.textbytes import quoted
+from tidewater.llm.textbytes import frugal, quoted
 from tidewater.session import new_run_dir
 from tidewater.tables import read_table
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
-VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
-SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+VOCABULARY_FILE = "byte_bpe_50k.json"
 # How the byte-level vocabulary splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_BUCKETS = 256
 
 
-@lru_cache(maxsize=2)
-def byte_level_encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The byte-level BPE encoding of a rank file's content."""
-    table = {b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens=SPECIAL_TOKENS)
+@lru_cache(maxsize=1)
+def byte_level_encoder(definition: str) -> Callable[[str], list[int]]:
+    """A function that encodes texts as the tokenizer file's content says.
+
+    In a byte-level vocabulary whose ids follow the order of merges, an id is its token's rank,
+    so tiktoken gives the same ids in a fifth of the time. It can't split every text: a very long
+    run of white space is too much for it. Such texts are encoded by tokenizers itself.
+    """
+    content = json.loads(definition)
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
+    # Tokens are spelled with one letter per byte: printable ones stand for themselves, the rest follow from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in set(printable)]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+    ranks = {bytes(byte_of[c] for c in token): n for token, n in content["model"]["vocab"].items() if token not in special}
+    fast = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:
+            return _tokenizer(definition).encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> tokenizers.Tokenizer:
+    tokenizer = tokenizers.Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
 
 def fullest(counts: list[int], capacity: int) -> list[tuple[int, int]]:
@@ -82,21 +109,21 @@ def plan_sequences(counts: list[int], capacity: int) -> list[tuple[int, list[tup
     return plan
 
 
-def token_pieces(documents: DataFrame, ranks: bytes, capacity: int = SEQUENCE_TOKENS, text: str = "text") -> DataFrame:
+def token_pieces(documents: DataFrame, definition: str, capacity: int = SEQUENCE_TOKENS, text: str = "text") -> DataFrame:
     """Tokenise whole texts, add the end id, and cut what is longer than a sequence.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids`` (little-endian unsigned
     32-bit) for every piece; the first piece of a cut document takes the odd rest. A null
     text is an empty one, a single end id.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(ranks)
+    shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(shared.value)
+        encode = byte_level_encoder(shared.value)
         for batch in batches:
             rows: list[tuple] = []
             for doc, body in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoding.encode(body.as_py() or "", allowed_special="all"), END_ID], dtype="<u4")
+                ids = np.array([*encode(body.as_py() or ""), END_ID], dtype="<u4")
                 first = len(ids) % capacity or capacity
                 cuts = [0, *range(first, len(ids) + 1, capacity)]
                 rows.extend((doc, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])))
@@ -105,7 +132,7 @@ def token_pieces(documents: DataFrame, ranks: bytes, capacity: int = SEQUENCE_TO
             yield _batch(rows)
 
     return documents.select("doc_id", F.col(quoted(text)).cast("string").alias("text")).mapInArrow(
-        run, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids binary")
+        frugal(run), f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids binary")
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -156,7 +183,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(names)], pa.array(sequence), pa.array(offset)], names=[*names, "sequence_id", "offset"])
 
     schema = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id long, offset long"
-    return dealt.withColumn("__rank__", rank).mapInArrow(run, schema)
+    return dealt.withColumn("__rank__", rank).mapInArrow(frugal(run), schema)
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> bytes:
@@ -177,5 +204,5 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The token ids of each piece of each document, and where in which sequence they go."""
-    pieces = token_pieces(documents, read_vocabulary(VOCABULARY_FILE, tokenizer_dir))
+    pieces = token_pieces(documents, read_vocabulary(VOCABULARY_FILE, tokenizer_dir).decode())
     return place_pieces(written(pieces, new_run_dir(documents.sparkSession, "token-pieces"), compression="zstd"))

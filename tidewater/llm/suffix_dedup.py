@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from tidewater.llm.blocks import block_count, block_of, deal_into_blocks, pack_n
 from tidewater.llm.components import written
 from tidewater.llm.keyfilter import key_filter, may_contain
 from tidewater.llm.loser_tree import merge_runs
-from tidewater.llm.textbytes import BYTE_VALUES, mix, quoted, text_slices
+from tidewater.llm.textbytes import BYTE_VALUES, frugal, give_memory_back, mix, quoted, text_slices
 from tidewater.session import new_run_dir
 from tidewater.tables import read_table
 
@@ -93,7 +94,7 @@ def repeated_seeds(texts: DataFrame) -> tuple[int, bytes]:
                 seeds, n = np.unique(anchors(data, offsets)[1], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(n.astype(np.int32))], names=["seed", "n"])
 
-    repeated = texts.select("text").mapInArrow(count, "seed long, n int").groupBy("seed").agg(F.sum("n").alias("n")).where("n > 1").select("seed")
+    repeated = texts.select("text").mapInArrow(frugal(count), "seed long, n int").groupBy("seed").agg(F.sum("n").alias("n")).where("n > 1").select("seed")
     return key_filter(written(repeated, new_run_dir(texts.sparkSession, "repeated-seeds")))
 
 
@@ -233,8 +234,8 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
         yield send()
 
     schema = StructType([StructField("part", LongType()), *(StructField(c, BinaryType()) for c in _RUN_TYPES)])
-    runs = texts.select("text", "doc_id").mapInArrow(sort_runs, schema)
-    return runs.repartitionById(parts, F.col("part").cast("int")).mapInArrow(merge, "doc_id long, first long, last long")
+    runs = texts.select("text", "doc_id").mapInArrow(frugal(sort_runs), schema)
+    return runs.repartitionById(parts, F.col("part").cast("int")).mapInArrow(frugal(merge), "doc_id long, first long, last long")
 
 
 def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -275,6 +276,7 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
                 spans.append(edges.reshape(-1, 2).tolist())
                 bodies.append(body[~gone].tobytes())
         added = [pa.array(np.concatenate(sizes)), pa.array(spans, pa.list_(pa.list_(pa.int64()))), pa.array(bodies, pa.binary())]
+        give_memory_back()
         return pa.table([*rows.columns, *added], names=[*kept, *new])
 
     schema = StructType([documents.schema[c] for c in kept] + fields)
@@ -284,7 +286,12 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
 
 def readable(kept_bytes: str) -> F.Column:
     """Text of the remaining bytes, without characters that a cut went through."""
-    return F.pandas_udf(lambda column: column.map(lambda b: None if b is None else b.decode("utf-8", "ignore")), "string")(kept_bytes)
+
+    def decode(column: pd.Series) -> pd.Series:
+        give_memory_back()
+        return column.map(lambda b: None if b is None else b.decode("utf-8", "ignore"))
+
+    return F.pandas_udf(decode, "string")(kept_bytes)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ batch costs a handful of numpy passes and no Python object per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -131,6 +132,28 @@ def shingle_hashes(words: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np
     return mix(out), owner
 
 
+def give_memory_back() -> None:
+    """Return freed memory to the system.
+
+    Spark keeps Python workers for later stages, several for each core, and each would go on
+    holding what its largest task once needed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
+def frugal(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for ``mapInArrow`` that gives memory back at the end of each task."""
+
+    def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        give_memory_back()
+
+    return wrapped
+
+
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -154,7 +177,7 @@ def with_text_columns(df: DataFrame, text: str, kernel: Callable[[np.ndarray, np
                 held = [batch.column(k).slice(i, j - i) for k in range(len(kept))]
                 yield pa.RecordBatch.from_arrays([*held, *kernel(data, offsets)], names=names)
 
-    return source.mapInArrow(run, schema)
+    return source.mapInArrow(frugal(run), schema)
 
 
 def binary_rows(values: np.ndarray, firsts: np.ndarray) -> pa.Array:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField
 
 from tidewater.llm.components import written
-from tidewater.llm.textbytes import LOWER, byte_table, quoted, span_hashes, text_slices, with_text_columns, word_spans
+from tidewater.llm.textbytes import LOWER, byte_table, frugal, quoted, span_hashes, text_slices, with_text_columns, word_spans
 from tidewater.session import new_run_dir
 from tidewater.tables import read_table
 
@@ -89,7 +89,7 @@ def select_features(rows: DataFrame, max_features: int = MAX_FEATURES) -> np.nda
     sizes = rows.agg(F.count_if(F.col("grade") > 0).alias("bad"), F.count_if(F.col("grade") <= 0).alias("good")).first()
     a, b = F.col("bad") + 0.5, F.col("good") + 0.5
     odds = F.log(a / (F.lit(sizes["bad"]) + 1 - a)) - F.log(b / (F.lit(sizes["good"]) + 1 - b))
-    found = (rows.select("text", "grade").mapInArrow(count, "h long, bad long, good long")
+    found = (rows.select("text", "grade").mapInArrow(frugal(count), "h long, bad long, good long")
              .groupBy("h").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
              .where(F.col("bad") >= MIN_TEXTS)
              .select("h", (odds - 2.5 * F.sqrt(1 / a + 1 / b)).alias("surely")).where("surely > 1")
