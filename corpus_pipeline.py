@@ -6,6 +6,8 @@ lost executor costs one stage's tasks at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,15 +16,34 @@ from tidewater.session import new_run_dir
 from tidewater.tables import read_table
 
 LEAST_CERTAINTY = 0.5
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeping(*names: str) -> Callable[[Stage], Stage]:
+    """Columns of the documents that are called like one that the stage makes pass it by unchanged."""
+
+    def wrap(stage: Stage) -> Stage:
+        def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+            aside = {c: f"__{c}_of_document__" for c in docs.columns if c in names}
+            return stage(spark, docs.withColumnsRenamed(aside), sf_dir).withColumnsRenamed({v: k for k, v in aside.items()})
 
+        return run
 
+    return wrap
+
+
+@keeping("lang_pred", "score")
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that can be told, and name it in ``lang``."""
+    """Keep documents in a language that can be told, and name it in ``lang``.
+
+    Texts that are null, blank or without letters go; so do all if no document has a label to learn from.
+    """
     found = language_id.identify(docs, language_id.fit(docs))
     found = found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_CERTAINTY))
     return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
+@keeping("severity", "p_toxic", "is_toxic")
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents, as learnt from the ``labels`` table."""
     model = toxicity.fit_from_labels(docs, read_table(spark, sf_dir, "labels"))
@@ -35,6 +56,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return kept.dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
+@keeping("n_bytes", "removed", "kept_bytes")
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that an earlier document has too; a document of which nothing is left goes."""
     text = suffix_dedup.readable("kept_bytes")
