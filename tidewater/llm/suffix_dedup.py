@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -284,14 +283,15 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
     return dealt.groupBy("block").cogroup(placed.groupBy("block")).applyInArrow(cut, schema)
 
 
-def readable(kept_bytes: str) -> F.Column:
-    """Text of the remaining bytes, without characters that a cut went through."""
+# A run of ASCII bytes or one whole character of UTF-8, byte by byte; any other byte belongs to a broken one.
+_WHOLE = (r"([\x00-\x7F]++|[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}|\xED[\x80-\x9F][\x80-\xBF]"
+          r"|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}|\xF4[\x80-\x8F][\x80-\xBF]{2})|[\x80-\xFF]")
 
-    def decode(column: pd.Series) -> pd.Series:
-        give_memory_back()
-        return column.map(lambda b: None if b is None else b.decode("utf-8", "ignore"))
 
-    return F.pandas_udf(decode, "string")(kept_bytes)
+def readable(kept_bytes: str) -> F.Column:
+    """Text of the remaining bytes, without characters that a cut went through."""
+    whole = F.regexp_replace(F.decode(F.col(kept_bytes), "ISO-8859-1"), _WHOLE, "$1")
+    return F.decode(F.encode(whole, "ISO-8859-1"), "UTF-8")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
