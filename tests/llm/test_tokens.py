@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import product
 
+import numpy as np
 import pytest
 import tokenizers
 from pyspark.sql import functions as F
@@ -103,43 +104,57 @@ def discounts(counts):
     return [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k) for k in (1, 2, 3)]
 
 
-class BigramModel:
-    """The same model over plain counters. The token before a text's first is "begin of text" (0)."""
-
-    def __init__(self, texts):
-        self.pairs = Counter(p for t in texts for p in zip([0, *tokens(t)], tokens(t)))
-        self.contexts, self.words, self.predecessors, self.followers = Counter(), Counter(), Counter(), defaultdict(list)
-        for (u, v), c in self.pairs.items():
-            self.contexts[u] += c
-            self.words[v] += c
-            self.predecessors[v] += 1
-            self.followers[u].append(c)
-        self.of_pairs, self.of_words = discounts(self.pairs.values()), discounts(self.predecessors.values())
-
-    def p(self, v, u):
-        off = lambda c, by: by[min(c, 3) - 1] if c else 0
-        size = len(self.pairs)
-        left = sum(off(c, self.of_words) for c in self.predecessors.values()) / size
-        alone = (self.predecessors[v] - off(self.predecessors[v], self.of_words)) / size + left / (len(self.words) + 1)
-        if u not in self.contexts:
-            return alone
-        c, n = self.pairs[u, v], self.contexts[u]
-        return (c - off(c, self.of_pairs)) / n + sum(off(f, self.of_pairs) for f in self.followers[u]) / n * alone
-
-
-@pytest.mark.parametrize("texts", [8, 60])
-def test_scores_match_a_plain_model(spark, texts):
+class PlainModel:
+    """The same model over plain counters. "Begin of text" (0) stands before a text's first token."""
+
+    def __init__(self, texts, order):
+        self.order, self.words = order, Counter(w for t in texts for w in tokens(t))
+        self.counts = {order: Counter(s for t in texts for s in self.sequences(t))}
+        for n in range(order - 1, 0, -1):
+            self.counts[n] = Counter(s[1:] for s in self.counts[n + 1])
+        self.followers = defaultdict(list)
+        for counts in self.counts.values():
+            for s, c in counts.items():
+                self.followers[s[:-1]].append(c)
+        self.discounts = {n: discounts(c.values()) for n, c in self.counts.items()}
+
+    def sequences(self, text):
+        padded = [0] * (self.order - 1) + tokens(text)
+        return [tuple(padded[k : k + self.order]) for k in range(len(padded) - self.order + 1)]
+
+    def p(self, sequence):
+        if not sequence:
+            return 1 / (len(self.words) + 1)
+        followers, by = self.followers[sequence[:-1]], self.discounts[len(sequence)]
+        shorter = self.p(sequence[1:])
+        if not followers:
+            return shorter
+        off = lambda c: by[min(c, 3) - 1] if c else 0
+        c = self.counts[len(sequence)][sequence]
+        return (c - off(c) + sum(map(off, followers)) * shorter) / sum(followers)
+
+
+@pytest.mark.parametrize("texts, order", [(8, 3), (60, 2), (60, 3), (30, 4)])
+def test_scores_match_a_plain_model(spark, texts, order):
     rows = [(k, made_text(k, 5 + k, 60), k % 4 > 0) for k in range(texts)] + [(900, None, True), (901, "", False), (902, "Never SEEN before", False)]
-    model = BigramModel([t for _, t, learn in rows if learn])
+    model = PlainModel([t for _, t, learn in rows if learn], order)
     known = sum(model.words.values())
-    for context in (0, next(iter(model.words)), "unseen"):
-        assert math.isclose(sum(model.p(v, context) for v in [*model.words, "unseen"]), 1.0)
-    found = {r["doc_id"]: r for r in ngram_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")).collect()}
+    for context in ((0,) * (order - 1), next(iter(model.counts[order]))[1:], ("unseen",) * (order - 1)):
+        assert math.isclose(sum(model.p((*context, v)) for v in [*model.words, "unseen"]), 1.0)
+    found = {r["doc_id"]: r for r in ngram_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), order=order).collect()}
     for i, text, _ in rows:
         words, r = tokens(text), found[i]
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(words), sum(model.words[w] > 0 for w in words), known)
         assert math.isclose(r["base_score"], sum(math.log10((model.words[w] + 1) / (known + len(model.words) + 1)) for w in words), rel_tol=1e-9)
-        assert math.isclose(r["score"], sum(math.log10(model.p(v, u)) for u, v in zip([0, *words], words)), rel_tol=1e-6)
+        assert math.isclose(r["score"], sum(math.log10(model.p(s)) for s in model.sequences(text)), rel_tol=1e-6)
+
+
+def test_large_counts_are_added_up_whole():
+    keys = np.array([1 << 20, 1 << 40], dtype=np.uint64)
+    questions = [q for _, q in ngram_lm._split(keys, [np.array([3 << 31, 0])], 1)] * 2
+    answers, statistics = ngram_lm._add_up(questions)
+    assert [[c.tolist() for c in ngram_lm.unpack_columns(a)] for a in answers] == [[[3 << 32, 0], [1, 0]], [[3 << 32, 0], [0, 0]]]
+    assert statistics[4:6] == [1, 3 << 32]
 
 
 def test_scores_of_odd_and_no_rows(odd_documents, odd_rows, no_documents):
