@@ -111,3 +111,11 @@ def test_key_matching_joins(spark):
     assert ids(rows_in(child, parent, "p")) == ["c1", "c5"]
     flags = {r["id"]: r["hit"] for r in flag_exists(child, parent, "p", "hit").collect()}
     assert flags == {"c1": True, "c2": False, "c3": False, "c4": False, "c5": True}
+
+
+def test_scans_are_spread_only_when_asked(spark):
+    from tidewater.tables import spread
+
+    one = spark.range(10).coalesce(1)
+    assert [spread(one, n).rdd.getNumPartitions() for n in (0, 1, 3)] == [1, 1, 3]
+    assert spread(spark.range(0, 10, 1, 5), 3).rdd.getNumPartitions() == 5

@@ -1,7 +1,7 @@
-"""Profiles and re-profiles report every named check, and their counts agree with the
-one-pass check-count jobs."""
+"""Raw profiles report every named check and agree with the one-pass check counts; reports on
+cleaned tables agree with those tables."""
 
-from tidewater.plans import quality
+from tidewater.plans import quality, silver
 
 RAW_POLICY_CHECKS = {
     "TOTAL_ROWS", "NULL_POLICY_NUMBER", "NULL_CUSTOMER_ID", "DUPLICATE_POLICY_NUMBER", "SSN_BAD_FORMAT",
@@ -18,17 +18,6 @@ RAW_CLAIM_CHECKS = {
     "INCURRED_MISSING", "PAID_MISSING", "INCURRED_NEGATIVE", "PAID_NEGATIVE", "PAID_EXCEEDS_INCURRED",
     "ORPHAN_CLAIMS",
 }
-SILVER_POLICY_CHECKS = {
-    "TOTAL_ROWS", "NULL_POLICY_NUMBER", "NULL_CUSTOMER_ID", "SSN_STILL_BAD", "SSN_SAMPLE_FIXED", "SSN_SAMPLE_BAD",
-    "EMAIL_STILL_INVALID", "EMAIL_STILL_WHITESPACE", "PHONE_STILL_MISSING", "STATE_VALUES_AFTER",
-    "ZIP_INVALID_COUNT", "ZIP_NULL", "ZIP_BAD_SAMPLES", "EFF_DATE_NULL", "EXP_DATE_NULL", "PREMIUM_NULL",
-    "PREMIUM_NEGATIVE", "RENEWAL_VALUES", "PAY_FREQ_VALUES", "STATUS_VALUES",
-}
-SILVER_CLAIM_CHECKS = {
-    "TOTAL_ROWS", "DUPLICATE_CLAIM_IDS", "NO_POLICY_LINK", "STATE_VALUES_AFTER", "ZIP_INVALID_COUNT",
-    "ZIP_BAD_SAMPLES", "INCIDENT_DATE_NULL", "INCURRED_NULL", "PAID_NULL", "PAID_NEGATIVE", "OVERPAID",
-    "ORPHAN_CLAIMS",
-}
 
 
 def names(df):
@@ -53,12 +42,31 @@ def test_raw_claim_profile(spark, sf0001):
     assert {k: v for k, v in counts(report).items() if k in one_pass} == one_pass
 
 
-def test_silver_reprofiles(spark, sf0001):
-    assert SILVER_POLICY_CHECKS <= names(quality.verify_silver_policies(spark, sf0001))
-    claims = quality.verify_silver_claims(spark, sf0001)
-    assert SILVER_CLAIM_CHECKS <= names(claims)
-    c = counts(claims)
-    assert c["ORPHAN_CLAIMS"] == quality.orphan_claims(spark, sf0001).count()
+def test_cleaning_effect_counts_each_column(spark):
+    before = spark.createDataFrame([("tx", "5", 1), (" TX ", "x", 2), (" ", None, 3), (None, "-7", 4)], "state string, paid string, _row_number long")
+    after = spark.createDataFrame([("TX", 5, True), ("TX", None, False), (None, None, None), (None, -7, False)], "state string, paid int, is_paid boolean")
+    found = {r["column_name"]: tuple(r)[1:] for r in quality.cleaning_effect(before, after).collect()}
+    assert found == {
+        "state": ("string", 4, 2, 2, 2, 1, None, None, None, None),
+        "paid": ("int", 4, 3, 2, 3, 2, None, None, "-7", "5"),
+        "is_paid": ("boolean", 4, None, 3, None, 2, 1, 2, None, None),
+    }
+    assert {r["row_count"] for r in quality.cleaning_effect(before.limit(0), after.limit(0)).collect()} == {0}
+
+
+def test_silver_reports_agree_with_the_silver_tables(spark, sf0001):
+    policies = {r["column_name"]: r for r in quality.verify_silver_policies(spark, sf0001).collect()}
+    table = silver.build_silver_policies(spark, sf0001)
+    assert set(policies) == set(table.columns) - {"cleaned_at", "_source_file", "_row_number", "_loaded_at"}
+    assert policies["is_ssn_valid"]["false_rows"] == table.filter("NOT is_ssn_valid").count()
+    assert policies["effective_date"]["filled_after"] == table.filter("effective_date IS NOT NULL").count()
+    assert policies["state"]["values_after"] < policies["state"]["values_before"]
+
+    claims = {r["column_name"]: r for r in quality.verify_silver_claims(spark, sf0001).collect()}
+    table = silver.build_silver_claims(spark, sf0001)
+    assert claims["is_duplicate"]["true_rows"] == table.filter("is_duplicate").count()
+    unknown = claims["is_policy_known"]["false_rows"] - table.filter("policy_number IS NULL").count()
+    assert unknown == quality.orphan_claims(spark, sf0001).count()
 
 
 def test_gold_integrity_law(spark, sf0001):

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 REPORT_COLUMNS = ["check_name", "kind", "value", "cnt"]
 
@@ -57,6 +58,28 @@ def labelled_counts(tables: dict[str, DataFrame], label: str = "table_name", cou
     return reduce(DataFrame.unionByName, parts)
 
 
+def profile_columns(df: DataFrame) -> DataFrame:
+    """One row per column, all from one scan: rows, filled values (not NULL or blank), about how
+    many differ, true and false rows of flags, and the range of numbers, dates and times."""
+    def describe(field: T.StructField) -> Column:
+        c = F.col(f"`{field.name}`")
+        filled = c.isNotNull() & (F.trim(c) != "") if isinstance(field.dataType, T.StringType) else c.isNotNull()
+        flag = isinstance(field.dataType, T.BooleanType)
+        ordered = isinstance(field.dataType, (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType))
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_if(filled).alias("filled"),
+            F.approx_count_distinct(F.when(filled, c)).alias("different"),
+            (F.count_if(c) if flag else F.lit(None).cast("bigint")).alias("true_rows"),
+            (F.count_if(~c) if flag else F.lit(None).cast("bigint")).alias("false_rows"),
+            (F.min(c) if ordered else F.lit(None)).cast("string").alias("lowest"),
+            (F.max(c) if ordered else F.lit(None)).cast("string").alias("highest"))
+
+    return df.agg(F.array(*map(describe, df.schema)).alias("columns")).select(F.inline("columns"))
+
+
 def as_report(df: DataFrame, kind: str, value: Column | None = None) -> DataFrame:
     """Normalise a ``(check_name, [value], cnt)`` frame to the long report shape."""
     v = value if value is not None else F.lit(None).cast("string")

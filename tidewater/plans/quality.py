@@ -2,8 +2,9 @@
 checks over the gold and curated tables.
 
 Row predicates of one table are counted in a single scan; repeated-key counts and
-anti joins add one shuffle each. Profile reports share one long shape:
+anti joins add one shuffle each. Profiles of raw tables share one long shape:
 ``(check_name, kind, value, cnt)`` with kind ``count``, ``frequency`` or ``sample``.
+Reports on cleaned tables have one row per column, whatever columns a table has.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ from tidewater import tables
 from tidewater.functions.repair import parse_amount
 from tidewater.functions.text import is_blank, matches, trimmed
 from tidewater.operators import quality as Q
-from tidewater.operators.joins import matched_rows, orphan_rows, unmatched_rows
+from tidewater.operators.joins import flag_exists, matched_rows, orphan_rows, unmatched_rows
 from tidewater.plans import gold, silver
 from tidewater.plans.curated import CuratedBuild
 from tidewater.sources.sinks import build_table
 
 ENTITY_TABLES = ("customers", "addresses", "agents", "policies", "claims")
+# Columns that tell of the load and the run, not of the data.
+RUN_COLUMNS = [*tables.LINEAGE, "_element_index", "cleaned_at"]
 DASHED_SSN = "[0-9]{3}-[0-9]{2}-[0-9]{4}"
 
 
@@ -122,10 +125,6 @@ def sample_invalid_ssn_rows_table(silver_policies: DataFrame, n: int = 5) -> Dat
     return Q.sample_rows(bad, F.lit(True), n, ["_source_file", "_loaded_at", "_row_number"])
 
 
-def _counts(df: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
-    return Q.as_report(Q.count_checks(df, checks), "count")
-
-
 def _frequencies(df: DataFrame, exprs: list[tuple[str, Column]]) -> DataFrame:
     return Q.as_report(Q.value_frequencies(df, exprs), "frequency", F.col("value"))
 
@@ -135,10 +134,6 @@ def _samples(df: DataFrame, name: str, value: str, where: Column, k: int) -> Dat
     return Q.as_report(t, "sample", F.col("value"))
 
 
-def _single(df: DataFrame, name: str) -> DataFrame:
-    return Q.as_report(df.agg(F.count(F.lit(1)).alias("cnt")).withColumn("check_name", F.lit(name)), "count")
-
-
 def profile_raw_policies_table(raw: DataFrame) -> DataFrame:
     """Every raw-policy check: counts, repeated keys, frequencies and bad-value samples."""
     return Q.union_all([
@@ -162,55 +157,20 @@ def profile_raw_claims_table(flat: DataFrame, raw_policies: DataFrame) -> DataFr
     ])
 
 
-def verify_silver_policies_table(s: DataFrame) -> DataFrame:
-    """Re-profile after cleaning: which defects were repaired and which remain."""
-    def blank(c: str) -> Column:
-        return F.col(c).isNull() | (F.col(c) == "")
+def cleaning_effect(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What cleaning did to each column: one row per column of the cleaned table.
 
-    counts = _counts(s, [
-        ("TOTAL_ROWS", F.lit(True)),
-        ("NULL_POLICY_NUMBER", blank("policy_number")),
-        ("NULL_CUSTOMER_ID", blank("customer_id")),
-        ("SSN_STILL_BAD", ~F.col("is_ssn_valid")),
-        ("EMAIL_STILL_INVALID", ~F.col("is_email_valid")),
-        ("EMAIL_STILL_WHITESPACE", _padded("email")),
-        ("PHONE_STILL_MISSING", ~F.col("is_phone_valid")),
-        ("ZIP_INVALID_COUNT", ~F.col("is_zip_valid")),
-        ("ZIP_NULL", F.col("zip").isNull()),
-        ("EFF_DATE_NULL", F.col("effective_date").isNull()),
-        ("EXP_DATE_NULL", F.col("expiration_date").isNull()),
-        ("PREMIUM_NULL", F.col("annual_premium").isNull()),
-        ("PREMIUM_NEGATIVE", F.col("annual_premium") < 0),
-    ])
-    freqs = _frequencies(s, [("STATE_VALUES_AFTER", F.col("state")), ("RENEWAL_VALUES", F.col("renewal_flag")),
-                             ("PAY_FREQ_VALUES", F.col("payment_frequency")), ("STATUS_VALUES", F.col("policy_status"))])
-    key = ["_source_file", "_loaded_at", "_row_number"]
-    fixed = (s.filter(F.col("is_ssn_valid")).orderBy(*key).limit(3)
-             .select(F.lit("SSN_SAMPLE_FIXED").alias("check_name"), F.col("ssn").alias("value"), F.lit(1).alias("cnt")))
-    bad = (s.filter(~F.col("is_ssn_valid")).orderBy(*key).limit(5)
-           .select(F.lit("SSN_SAMPLE_BAD").alias("check_name"), F.col("ssn").alias("value"), F.lit(1).alias("cnt")))
-    zips = _samples(s, "ZIP_BAD_SAMPLES", "zip", ~F.col("is_zip_valid"), 10)
-    return Q.union_all([counts, freqs, Q.as_report(fixed, "sample", F.col("value")),
-                        Q.as_report(bad, "sample", F.col("value")), zips])
-
-
-def verify_silver_claims_table(c: DataFrame, silver_policies: DataFrame) -> DataFrame:
-    counts = _counts(c, [
-        ("TOTAL_ROWS", F.lit(True)),
-        ("NO_POLICY_LINK", ~F.col("has_policy_link")),
-        ("ZIP_INVALID_COUNT", ~F.col("is_zip_valid")),
-        ("PAID_NEGATIVE", F.col("is_paid_negative")),
-        ("OVERPAID", F.col("is_overpaid")),
-        ("DUPLICATE_ROWS_FLAGGED", F.col("is_duplicate")),
-        ("INCIDENT_DATE_NULL", F.col("incident_date").isNull()),
-        ("INCURRED_NULL", F.col("total_incurred").isNull()),
-        ("PAID_NULL", F.col("total_paid").isNull()),
-    ])
-    dups = Q.as_report(Q.count_repeated_keys(c, "claim_id", "DUPLICATE_CLAIM_IDS"), "count")
-    orphans = _single(orphan_claim_rows(c.filter(F.col("policy_number").isNotNull()), silver_policies), "ORPHAN_CLAIMS")
-    freqs = _frequencies(c, [("STATE_VALUES_AFTER", F.col("state"))])
-    zips = _samples(c, "ZIP_BAD_SAMPLES", "zip", ~F.col("is_zip_valid"), 10)
-    return Q.union_all([counts, dups, orphans, freqs, zips])
+    ``filled_before`` against ``filled_after`` shows values that could not be read,
+    ``values_before`` against ``values_after`` (approximate) how many spellings were merged.
+    True and false counts of the quality flags, which raw data lacks, and the range of typed
+    columns show what is still wrong.
+    """
+    data = [c for c in after.columns if c not in RUN_COLUMNS]
+    raw = Q.profile_columns(before.select(*[c for c in data if c in before.columns]))
+    raw = raw.select("column_name", F.col("filled").alias("filled_before"), F.col("different").alias("values_before"))
+    return Q.profile_columns(after.select(*data)).join(F.broadcast(raw), "column_name", "left").select(
+        "column_name", "data_type", "row_count", "filled_before", F.col("filled").alias("filled_after"),
+        "values_before", F.col("different").alias("values_after"), "true_rows", "false_rows", "lowest", "highest")
 
 
 # ---- gold and curated references ---------------------------------------------------------
@@ -328,12 +288,16 @@ def profile_raw_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_silver_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return verify_silver_policies_table(silver.build_silver_policies(spark, data_dir))
+    """Effect of cleaning on every policy column."""
+    return cleaning_effect(tables.policy_rows(spark, data_dir), silver.build_silver_policies(spark, data_dir))
 
 
 def verify_silver_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    return verify_silver_claims_table(silver.build_silver_claims(spark, data_dir),
-                                      silver.build_silver_policies(spark, data_dir))
+    """Effect of cleaning on every claim column, and whether the policies that claims name exist."""
+    raw = silver.flatten_raw_claims(spark, data_dir)
+    policies = silver.build_silver_policies(spark, data_dir)
+    claims = build_table("silver_claims", silver.clean_claims(raw))
+    return cleaning_effect(raw, flag_exists(claims, policies, "policy_number", "is_policy_known"))
 
 
 def orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,21 +28,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
-    """Spread rows over the cluster when the scan yields fewer splits than cores.
+def spread(df: DataFrame, splits: int | None = None) -> DataFrame:
+    """Shuffle rows into ``splits`` parts if the scan yields fewer (None: as many as there are cores; 0: never).
 
     Parsing and cleaning are per-row CPU work; a raw table landed as one large row
     group would otherwise run in one task. A table of many files or row groups already
     scans in parallel and is returned unchanged, with no shuffle added.
     """
-    try:
-        target = parallelism or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without a local context (remote clients) plan as is
-        return df
-    if splits >= target:
-        return df
-    return df.repartition(target)
+    wanted = df.sparkSession.sparkContext.defaultParallelism if splits is None else splits
+    return df.repartition(wanted) if wanted and df.rdd.getNumPartitions() < wanted else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,12 +44,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def policy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "policy_rows"))
+def policy_rows(spark: SparkSession, data_dir: str, splits: int | None = None) -> DataFrame:
+    return spread(read_table(spark, data_dir, "policy_rows"), splits)
 
 
-def claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "claim_lines"))
+def claim_lines(spark: SparkSession, data_dir: str, splits: int | None = None) -> DataFrame:
+    return spread(read_table(spark, data_dir, "claim_lines"), splits)
 
 
 def user_access(spark: SparkSession, data_dir: str) -> DataFrame:
