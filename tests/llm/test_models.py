@@ -60,6 +60,22 @@ def test_severity_follows_the_grades(spark, odd_documents, no_documents):
     assert toxicity.score_toxicity(no_documents, model).collect() == []
 
 
+def test_labels_become_grades_by_their_marks(spark):
+    # These words stand for abusive ones; clean texts have none of them.
+    abusive = ["vile", "foul", "rotten", "nasty", "putrid", "wretched"]
+    rng = random.Random(7)
+    rows = []
+    for k in range(1200):
+        found = rng.sample(abusive, rng.choice([1, 6])) if k % 3 == 0 else []
+        rows.append((k, " ".join(made_text(k, 20).split() + found), k % 3 == 0, len(found)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic boolean, abusive int")
+    graded = toxicity.grade_by_markers(df)
+    found = graded.join(df, "text").toPandas()
+    assert len(found) == len(rows) and ((found["grade"] > 0) == found["toxic"]).all()
+    assert (found["grade"][found["abusive"] == 6] == 3).all() and found["grade"][found["abusive"] == 1].mean() < 2
+    assert toxicity.grade_by_markers(df.limit(0)).collect() == []
+
+
 def test_nothing_is_toxic_without_toxic_examples(spark):
     df = spark.createDataFrame([(k, made_text(k, 9), 0) for k in range(9)], "doc_id long, text string, grade int")
     for examples in (df, df.where("false")):

@@ -159,18 +159,25 @@ def fit(df: DataFrame, text: str = "text", grade: str = "grade", max_texts: int
 def grade_by_markers(df: DataFrame, text: str = "text", toxic: str = "toxic", max_texts: int = MAX_TRAINING_TEXTS) -> DataFrame:
     """Turn yes/no labels into grades: 0 clean, then 1 to 3 by how many distinct marks of toxicity a toxic text has.
 
-    Returns text and grade for a sample of about ``max_texts`` labelled texts.
+    The marks of each half of the texts are chosen on the other half, so no text's own label decides
+    which of its words count. Returns text and grade for a sample of about ``max_texts`` labelled texts.
     """
     rows = df.select(F.col(quoted(text)).cast("string").alias("text"), F.col(quoted(toxic)).cast("int").alias("grade"))
     rows = rows.where("text IS NOT NULL AND grade IS NOT NULL")
     share = max_texts / max(rows.count(), 1)
     if share < 1:
         rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) <= F.lit(int(share * 1_000_003)))
-    features = select_features(rows)
-    count = lambda data, offsets: [pa.array(np.bincount(_known(features, *_features(data, offsets))[1], minlength=len(offsets) - 1).astype(np.float64))]
-    marked = with_text_columns(rows.withColumn("body", F.col("text")), "body", count, [StructField("marks", DoubleType())], ["text", "grade"])
-    more = sum(F.when(F.col("marks") >= m, 1).otherwise(0) for m in GRADE_MARKERS)
-    return marked.select("text", F.when(F.col("grade") > 0, 1 + more).otherwise(0).alias("grade"))
+    rows = rows.withColumn("half", F.pmod(F.hash("text"), F.lit(2)))
+
+    def graded(half: int) -> DataFrame:
+        features = select_features(rows.where(F.col("half") != half))
+        count = lambda data, offsets: [pa.array(np.bincount(_known(features, *_features(data, offsets))[1], minlength=len(offsets) - 1).astype(np.float64))]
+        mine = rows.where(F.col("half") == half).withColumn("body", F.col("text"))
+        marked = with_text_columns(mine, "body", count, [StructField("marks", DoubleType())], ["text", "grade"])
+        more = sum(F.when(F.col("marks") >= m, 1).otherwise(0) for m in GRADE_MARKERS)
+        return marked.select("text", F.when(F.col("grade") > 0, 1 + more).otherwise(0).alias("grade"))
+
+    return graded(0).unionByName(graded(1))
 
 
 def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
