@@ -56,22 +56,48 @@ def _features(lines: list[str], markers: dict[str, int]) -> np.ndarray:
 def fit(df: DataFrame, turns: str = "turns", max_transcripts: int = MAX_TRAINING_TRANSCRIPTS, smoothing: float = 0.5) -> TranscriptModel:
     """Learn from transcripts whose turns are known, as (role, text as written in the transcript).
 
-    Uses at most ``max_transcripts`` of them. Turns of other roles than ROLES are skipped.
+    Uses a sample of about ``max_transcripts``, chosen by hash of their turns, and the MAX_MARKERS
+    commonest markers. Turns of other roles than ROLES are skipped. Only counts reach the driver.
     """
-    known = [[(t["role"], t["text"].split("\n")) for t in r[0] if t["role"] in ROLES and t["text"] is not None]
-             for r in df.where(F.col(quoted(turns)).isNotNull()).select(F.col(quoted(turns)).cast(TURN_TYPE)).limit(max_transcripts).collect()]
-    names = Counter(_marker(lines[0])[0] for transcript in known for _, lines in transcript)
-    markers = {name: k for k, (name, n) in enumerate(names.most_common(MAX_MARKERS), 2) if name and n > 1}
+    known = df.where(F.col(quoted(turns)).isNotNull()).select(F.col(quoted(turns)).cast(TURN_TYPE).alias("turns"))
+    part = max_transcripts / max(known.count(), 1)
+    if part < 1:
+        known = known.where(F.pmod(F.xxhash64("turns"), F.lit(1_000_003)) <= F.lit(int(part * 1_000_003)))
+
+    def transcripts(batch: pa.RecordBatch) -> Iterator[list[tuple[str, list[str]]]]:
+        for row in batch.column(0):
+            yield [(t["role"], t["text"].split("\n")) for t in row.as_py() if t and t["role"] in ROLES and t["text"] is not None]
+
+    def count_markers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = Counter(_marker(lines[0])[0] for transcript in transcripts(batch) for _, lines in transcript)
+            yield pa.RecordBatch.from_arrays([pa.array(list(names), pa.string()), pa.array(list(names.values()), pa.int64())], names=["name", "n"])
+
+    common = (known.mapInArrow(count_markers, "name string, n long").where("name != ''").groupBy("name").agg(F.sum("n").alias("n"))
+              .where("n > 1").orderBy(F.desc("n"), "name").limit(MAX_MARKERS).collect())
+    markers = {r["name"]: k for k, r in enumerate(common, 2)}
     states = 2 * len(ROLES)
-    initial, transitions = np.full(states, smoothing), np.full((states, states), smoothing)
-    emissions = [np.full((states, size), smoothing) for size in (MAX_MARKERS + 2, 2, 2, 4)]
-    for transcript in known:
-        path = [2 * ROLES.index(role) + (k > 0) for role, lines in transcript for k in range(len(lines))]
-        if path:
-            initial[path[0]] += 1
-            np.add.at(transitions, (path[:-1], path[1:]), 1)
-            for counts, values in zip(emissions, _features([line for _, lines in transcript for line in lines], markers).T):
-                np.add.at(counts, (path, values), 1)
+    shapes = [(states,), (states, states), *((states, size) for size in (MAX_MARKERS + 2, 2, 2, 4))]
+
+    def count_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            initial, transitions, *emissions = counts = [np.zeros(shape, dtype=np.int64) for shape in shapes]
+            for transcript in transcripts(batch):
+                path = [2 * ROLES.index(role) + (k > 0) for role, lines in transcript for k in range(len(lines))]
+                if path:
+                    initial[path[0]] += 1
+                    np.add.at(transitions, (path[:-1], path[1:]), 1)
+                    for seen, values in zip(emissions, _features([line for _, lines in transcript for line in lines], markers).T):
+                        np.add.at(seen, (path, values), 1)
+            flat = np.concatenate([c.ravel() for c in counts])
+            at = np.flatnonzero(flat)
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(flat[at])], names=["at", "n"])
+
+    flat = np.full(sum(int(np.prod(shape)) for shape in shapes), smoothing)
+    for r in known.mapInArrow(count_states, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).collect():
+        flat[r["at"]] += r["n"]
+    cuts = np.cumsum([int(np.prod(shape)) for shape in shapes])[:-1]
+    initial, transitions, *emissions = (part.reshape(shape) for part, shape in zip(np.split(flat, cuts), shapes))
     # A later line continues its own turn, and no transcript begins with one.
     for state in range(states):
         for later in range(1, states, 2):
