@@ -65,3 +65,15 @@ def test_older_rows_do_not_replace_newer_ones(spark, table):
     table.merge(rows(spark, [1, 3], "early", 4), 1, **rule)
     assert content(table) == {1: "late", 2: "late", 3: "early"}
     assert table.current().agg(F.max("seen")).first()[0] == 5
+
+
+def test_several_tasks_write_a_large_part(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "one"), "id long, value string, seen long", "id", buckets=1)
+    wide = spark.range(0, 20000, 1, 8).select("id", F.sha2(F.col("id").cast("string"), 512).alias("value"), F.lit(0).cast("long").alias("seen"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    try:
+        table.merge(wide, 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len([f for f in os.listdir(f"{table.root}/v=0/bucket=0") if f.endswith(".parquet")]) > 1
+    assert table.current().select("id").distinct().count() == table.current().count() == 20000
