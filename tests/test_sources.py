@@ -104,3 +104,17 @@ def test_split_csv_reads_keep_file_positions(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == [(f"P{i:05d}", i) for i in range(1, 3001)]
+
+
+def test_row_positions_need_no_shuffle_of_the_rows(spark):
+    d = tempfile.mkdtemp(prefix="tidewater-csv-")
+    write(os.path.join(d, "a.csv"), [HEADER, row("P1"), row("P2")])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = files.read_csv_lenient(spark, d, loaded_at="2024-01-01 00:00:00")
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r["policy_number"], r["_row_number"]) for r in out.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert got == [("P1", 1), ("P2", 2)]
